@@ -79,14 +79,17 @@ class CatalogueFile:
 def release_products(catalogue: CatalogueFile, products_path: str, n: int, seed: int, clock) -> DataFrame:
     """Release ``n`` random pending rows: append them as products, then publish the flagged catalogue.
 
+    The picks are first written to a folder of their own, so the products
+    append and the catalogue flags are both derived from that one written pick.
     Returns the released products as written.
     """
     spark = catalogue.spark
     current = catalogue.read()
     products = spark.read.schema(schemas.PRODUCTS).parquet(products_path)
     released = pick_release(current, products, n, seed, clock)
-    released.write.mode("append").parquet(f"{products_path}-released")
-    written = spark.read.parquet(f"{products_path}-released")
+    picks_path = f"{products_path}_releases/run={uuid.uuid4().hex}"
+    released.write.mode("errorifexists").parquet(picks_path)
+    written = spark.read.parquet(picks_path)
     written.select(*[c for c in RELEASED_COLUMNS if c != "row_key"]).write.mode("append").parquet(products_path)
     catalogue.publish(mark_released(current, written.select("row_key")))
     return written

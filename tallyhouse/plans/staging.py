@@ -143,29 +143,38 @@ PROGRESS_SCHEMA = schemas.struct(("execution_date", schemas.DATE), ("rows", sche
                                  ("committed_at", schemas.TS))
 
 
+def completed_days(spark: SparkSession, progress_path: str) -> set:
+    """Days a resumable backfill has recorded as complete."""
+    log = read_log(spark, progress_path, PROGRESS_SCHEMA)
+    return {r[0] for r in log.select("execution_date").distinct().collect()}
+
+
 def resume_backfill(source: DataFrame, spec: LoadSpec, first_day, last_day, clock, table: StagingTable,
-                    progress_path: str, run_id: str, chunk_days: int = 7) -> list[dt.date]:
+                    progress_path: str, run_id: str, chunk_days: int = 7, max_chunks: int | None = None) -> list:
     """Backfill ``[first_day, last_day]`` in chunks of days, recording each finished chunk.
 
-    A restart reads the progress log and rewrites every day not recorded there,
-    including a half-written one; recorded days are kept. Returns the days
-    written by this call.
+    Days already recorded in the progress log are kept; every other day is
+    rewritten, so a day left half-written by a stopped run is replaced whole.
+    A day becomes complete only after its chunk's job has committed, and the
+    log is appended after that. ``max_chunks`` bounds the work of one call, so
+    a long range can be loaded over several runs. Returns the days written.
     """
     spark = source.sparkSession
-    done = {r[0] for r in read_log(spark, progress_path, PROGRESS_SCHEMA).select("execution_date").distinct().collect()}
+    done = completed_days(spark, progress_path)
     todo = [d for d in days_between(first_day, last_day) if d not in done]
     written = []
-    for i in range(0, len(todo), chunk_days):
-        chunk = todo[i:i + chunk_days]
+    chunks = [todo[i:i + chunk_days] for i in range(0, len(todo), chunk_days)]
+    for n, chunk in enumerate(chunks):
+        if max_chunks is not None and n >= max_chunks:
+            break
         rows = stamp(extract_range(source, spec, chunk[0], chunk[-1]), spec, clock)
         rows = rows.where(F.col("execution_date").isin(chunk))
-        result = table.replace_days(rows, chunk)
+        table.replace_days(rows, chunk)
         counts = table.read().where(F.col("execution_date").isin(chunk)).groupBy("execution_date").count()
         per_day = {r[0]: r[1] for r in counts.collect()}
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         append_log(spark, progress_path, [(d, int(per_day.get(d, 0)), run_id, now) for d in chunk], PROGRESS_SCHEMA)
         written.extend(chunk)
-        del result
     return written
 
 

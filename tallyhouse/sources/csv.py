@@ -12,6 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The reader compares every parsed field with its null marker. An unquoted empty
+# field is parsed as the marker itself, while a quoted empty field stays "", so a
+# marker that no text contains keeps null and empty text apart.
+NULL_MARKER = "\u0000"
+
 _COMMON = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
@@ -28,5 +33,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return (spark.read.options(**_COMMON).schema(schema)
             .option("multiLine", "true").option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("nullValue", "").option("emptyValue", "")
+            .option("nullValue", NULL_MARKER).option("emptyValue", "")
             .csv(path))
