@@ -93,8 +93,10 @@ def order_line_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines joined to their order and to the product version valid on the order date.
 
     The version lookup is a range condition per product. It is solved once per
-    distinct (product, order date) pair, not per line, and the answer is
-    joined back to the lines on that pair.
+    distinct (product, order date) pair, not per line, together with the
+    product's surrogate key; the answer is joined back to the lines on that
+    pair. A best-selling product is spread over its order dates in that join
+    instead of landing in one partition.
     """
     lines = _src(spark, source_dir, "shop_order_items")
     orders = _src(spark, source_dir, "shop_orders").select(
@@ -102,14 +104,13 @@ def order_line_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     dim = scd2.build_dimension(read_staged_products(spark, source_dir), DIMENSION_CLOCK)
     facts = lines.join(orders, "order_id")
     pairs = facts.select("product_id", "order_date").distinct()
-    versions = dim.select(F.col("id").alias("product_id"), "valid_from", "valid_to", "execution_date", "name")
-    valid = (pairs.join(versions, "product_id")
-             .where((F.col("valid_from") <= F.col("order_date"))
-                    & (F.col("valid_to").isNull() | (F.col("order_date") <= F.col("valid_to"))))
-             .groupBy("product_id", "order_date")
-             .agg(F.max(F.struct("execution_date", "name")).getField("name").alias("product_name")))
-    keys = dim.groupBy(F.col("id").alias("product_id")).agg(F.min("sk").alias("product_sk"))
-    return (facts.join(valid, ["product_id", "order_date"], "left")
-            .join(keys, "product_id", "left")
+    versions = dim.select(F.col("id").alias("product_id"), "sk", "valid_from", "valid_to", "execution_date", "name")
+    valid = F.col("valid_from").isNotNull() & (F.col("valid_from") <= F.col("order_date")) & (
+        F.col("valid_to").isNull() | (F.col("order_date") <= F.col("valid_to")))
+    answers = (pairs.join(versions, "product_id", "left")
+               .groupBy("product_id", "order_date")
+               .agg(F.min("sk").alias("product_sk"),
+                    F.max(F.when(valid, F.struct("execution_date", "name"))).getField("name").alias("product_name")))
+    return (facts.join(answers, ["product_id", "order_date"], "left")
             .select("order_id", "product_id", "customer_id", "order_date", "quantity", "price", "discount",
                     "product_sk", "product_name"))
