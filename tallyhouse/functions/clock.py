@@ -25,10 +25,14 @@ def as_date(value: str | dt.date) -> dt.date:
     return dt.date.fromisoformat(value)
 
 
+def ntz_literal(moment: dt.datetime) -> Column:
+    """A zone-less timestamp literal, built from text so no session or process time zone applies."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def load_clock(clock: str | dt.datetime | None = None, offset_hours: int = 0) -> Column:
     """The load time as a zone-less timestamp literal, read once per batch."""
-    moment = as_datetime(clock) + dt.timedelta(hours=offset_hours)
-    return F.lit(moment).cast("timestamp_ntz")
+    return ntz_literal(as_datetime(clock) + dt.timedelta(hours=offset_hours))
 
 
 def write_time() -> Column:

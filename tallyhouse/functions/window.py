@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import as_date, as_datetime
+from tallyhouse.functions.clock import as_date, as_datetime, ntz_literal
 
 
 def in_window(ts: Column, start, end, include_start: bool = True) -> Column:
@@ -17,8 +17,8 @@ def in_window(ts: Column, start, end, include_start: bool = True) -> Column:
     so the predicate reaches the Parquet scan and prunes row groups. NULL is
     never inside.
     """
-    lo = F.lit(as_datetime(start)).cast("timestamp_ntz")
-    hi = F.lit(as_datetime(end)).cast("timestamp_ntz")
+    lo = ntz_literal(as_datetime(start))
+    hi = ntz_literal(as_datetime(end))
     lower = ts >= lo if include_start else ts > lo
     return lower & (ts < hi)
 
@@ -42,7 +42,7 @@ def range_window(first_day, last_day, include_start: bool = True, ts: Column | s
     end = dt.datetime.combine(as_date(last_day), dt.time()) + dt.timedelta(days=1)
     cond = in_window(col, start, end, include_start=True)
     if not include_start:
-        cond = cond & (col != F.date_trunc("day", col).cast("timestamp_ntz"))
+        cond = cond & (col != F.to_date(col).cast("timestamp_ntz"))
     return cond
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.random import uniform
 from tallyhouse.operators.keys import dense_number
 
-# Up to this many picks a top-k sort (at most n rows kept per task) is used;
-# beyond it the picks are ranked by a distributed dense numbering.
-TOP_K_ROWS = 100_000
+# Up to this many picks a top-k sort is used: every task keeps n rows and one
+# task merges them, so n must stay small. Beyond it the picks are ranked by a
+# distributed dense numbering.
+TOP_K_ROWS = 1_000
 
 
 def sample_n(df: DataFrame, n: int, seed: int, key: str, tag: str = "pick") -> DataFrame:

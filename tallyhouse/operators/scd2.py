@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import as_date, day_before, load_clock
+from tallyhouse.functions.clock import as_date, day_before, load_clock, ntz_literal
 from tallyhouse.operators.keys import dense_number
 
 ATTRIBUTES = ["name", "category", "sub_category"]
@@ -44,7 +44,7 @@ def latest_per_id_day(staged: DataFrame, tiebreak: list[str] | None = None) -> D
     keys = ["id", "execution_date"]
     rest = [c for c in staged.columns if c not in keys + tiebreak + ["last_update"]]
     # Later changes give smaller (more negative) intervals, so min() takes the latest.
-    newest_first = (F.lit(_EPOCH).cast("timestamp_ntz") - F.col("last_update")).alias("_newest_first")
+    newest_first = (ntz_literal(_EPOCH) - F.col("last_update")).alias("_newest_first")
     packed = F.struct(newest_first, *[F.col(c) for c in tiebreak], *[F.col(c) for c in rest], F.col("last_update"))
     picked = staged.groupBy(*keys).agg(F.min(packed).alias("_row"))
     return picked.select(*keys, "_row.*").drop("_newest_first").select(*staged.columns)

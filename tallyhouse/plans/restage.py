@@ -39,7 +39,7 @@ def stale_days(staged: DataFrame, source: DataFrame, spec: LoadSpec, first_day,
     current = source.select(F.col(source_key).alias("_key"), F.col(spec.change_column).alias("_changed"))
     still_in_day = F.to_date("_changed") == F.col("execution_date")
     if not spec.include_start:
-        still_in_day = still_in_day & (F.col("_changed") != F.date_trunc("day", "_changed").cast("timestamp_ntz"))
+        still_in_day = still_in_day & (F.col("_changed") != F.to_date("_changed").cast("timestamp_ntz"))
     changed = (days.select(F.col(staged_key).alias("_key"), "execution_date")
                .join(current, "_key", "left")
                .where(F.col("_changed").isNull() | ~still_in_day)

@@ -119,7 +119,7 @@ def change_volume(sources: dict[str, DataFrame], first_day, last_day, change_col
     per_table = []
     for name, df in sources.items():
         ts = F.col(change_column)
-        at_midnight = ts == F.date_trunc("day", ts).cast("timestamp_ntz")
+        at_midnight = ts == F.to_date(ts).cast("timestamp_ntz")
         counts = (df.where(range_window(first_day, last_day, True, change_column))
                   .groupBy(F.to_date(ts).alias("change_date"))
                   .agg(F.count(F.lit(1)).alias("rows_inclusive"),

@@ -31,7 +31,7 @@ def staged_stream(stream: DataFrame, spec: LoadSpec) -> DataFrame:
     ts = F.col(spec.change_column)
     kept = ts.isNotNull()
     if not spec.include_start:
-        kept = kept & (ts != F.date_trunc("day", ts).cast("timestamp_ntz"))
+        kept = kept & (ts != F.to_date(ts).cast("timestamp_ntz"))
     return stream.where(kept).select(
         *[F.col(source).alias(target) for source, target in spec.columns],
         F.lit(spec.source_tag).alias("source_db"),
