@@ -56,6 +56,7 @@ class CatalogueFile:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        append_log(spark, self.log_path, [])
 
     def current_path(self) -> str | None:
         rows = read_log(self.spark, self.log_path).orderBy(F.col("version").desc()).limit(1).collect()

@@ -51,6 +51,11 @@ class SnapshotTable:
         self.log_path = f"{self.root}/_log"
         self._latest = None
         self._read_log = False
+        self.create_if_missing()
+
+    def create_if_missing(self) -> None:
+        """Create the table: an append of no log rows makes the log readable and changes nothing."""
+        append_log(self.spark, self.log_path, [])
 
     def log(self) -> DataFrame:
         return read_log(self.spark, self.log_path)
