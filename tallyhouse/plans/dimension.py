@@ -52,17 +52,13 @@ class ProductDimension:
     def rebuild(self, staged: DataFrame, clock, check: bool = False) -> DataFrame:
         """Replace the dimension by the one-pass build of all ``staged`` days."""
         built = scd2.build_dimension(staged, clock)
-        if check:
-            assert_integrity(built)
         last = staged.agg(F.max("execution_date")).first()[0]
-        return self.table.publish(built, run_date=last)
+        return self.table.publish(built, run_date=last, validate=assert_integrity if check else None)
 
     def load_day(self, staged: DataFrame, run_date, clock, fanout: bool = False, check: bool = False) -> DataFrame:
         """Apply one run date of ``staged`` to the published dimension and publish the result."""
         updated = scd2.apply_day(self.read(), staged, run_date, clock, fanout=fanout)
-        if check:
-            assert_integrity(updated)
-        return self.table.publish(updated, run_date=as_date(run_date))
+        return self.table.publish(updated, run_date=as_date(run_date), validate=assert_integrity if check else None)
 
     def replay(self, staged: DataFrame, clock, days: list | None = None) -> DataFrame:
         """Apply every run date of ``staged`` in order, one load per day, resuming after the last applied day."""

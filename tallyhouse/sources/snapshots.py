@@ -75,8 +75,13 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(entry["path"])
 
-    def publish(self, df: DataFrame, run_date=None, batch_id: int | None = None) -> DataFrame:
-        """Write ``df`` as the next state and publish it; return the published state."""
+    def publish(self, df: DataFrame, run_date=None, batch_id: int | None = None, validate=None) -> DataFrame:
+        """Write ``df`` as the next state and publish it; return the published state.
+
+        ``validate``, if given, is called with the written state before it is
+        published; if it raises, the log is not touched and readers keep the
+        previous state.
+        """
         entry = self.latest()
         version = 1 if entry is None else entry["version"] + 1
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
@@ -85,9 +90,12 @@ class SnapshotTable:
             observation, F.count(F.lit(1)).alias("rows"))
         rows.write.mode("errorifexists").parquet(path)
         count = int(observation.get.get("rows") or 0)
+        written = self.spark.read.schema(self.schema).parquet(path)
+        if validate is not None:
+            validate(written)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         append_log(self.spark, self.log_path, [(version, path, run_date, batch_id, count, now)])
         self._latest = {"version": version, "path": path, "run_date": run_date, "batch_id": batch_id,
                         "rows": count, "committed_at": now}
         self._read_log = True
-        return self.spark.read.schema(self.schema).parquet(path)
+        return written
