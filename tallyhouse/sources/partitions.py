@@ -22,6 +22,18 @@ from tallyhouse.functions.clock import as_date
 PARTITION = "execution_date"
 
 
+def cluster_by_day(rows: DataFrame) -> DataFrame:
+    """Range-partition rows on (run date, row hash) before a multi-day write.
+
+    Written straight from the scan, every task would open a file in every day
+    it meets: tasks x days small files. Range partitioning gives each task a
+    contiguous slice of one or a few days, and the row hash lets a day holding
+    a large share of the rows spread over many tasks instead of one.
+    """
+    spread = F.xxhash64(*[F.col(c) for c in rows.columns])
+    return rows.repartitionByRange(F.col(PARTITION), spread)
+
+
 def partition_path(root: str, day) -> str:
     return f"{root.rstrip('/')}/{PARTITION}={as_date(day).isoformat()}"
 
@@ -75,7 +87,7 @@ class StagingTable:
         """
         before = self.days_with_rows(days)
         observation = Observation("replace_days")
-        ordered = rows.select(*[f.name for f in self.schema.fields]).observe(
+        ordered = cluster_by_day(rows.select(*[f.name for f in self.schema.fields])).observe(
             observation, F.count(F.lit(1)).alias("rows"), F.collect_set(PARTITION).alias("days"))
         (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.root))
@@ -87,7 +99,7 @@ class StagingTable:
 
     def import_rows(self, rows: DataFrame) -> None:
         """Write an existing extract (rows with ``execution_date``) as this table, one partition per day."""
-        (rows.select(*[f.name for f in self.schema.fields])
+        (cluster_by_day(rows.select(*[f.name for f in self.schema.fields]))
          .write.mode("overwrite").partitionBy(PARTITION).parquet(self.root))
 
 
