@@ -100,6 +100,11 @@ def apply_day(dimension: DataFrame, staged: DataFrame, run_date, clock=None, fan
     applied day is refused: rebuild the history in one pass instead.
     With ``fanout=True`` each new version is inserted once per remaining row of
     its id, reproducing the duplicates of the original load.
+
+    Only the ids staged on the day, or loaded on it before, can change. Their
+    rows are split off with a semi join on that id set and reworked; all other
+    rows pass through an anti join untouched, so the dimension itself is never
+    shuffled (the id set is broadcast when adaptive execution finds it small).
     """
     day = as_date(run_date)
     newest, high_water = dimension.agg(F.max("execution_date"), F.coalesce(F.max("sk"), F.lit(0)).cast("long")).first()
@@ -108,16 +113,18 @@ def apply_day(dimension: DataFrame, staged: DataFrame, run_date, clock=None, fan
     is_day = F.col("execution_date") == F.lit(day)
     counted = latest_per_id_day(
         staged.where(is_day).select("id", *ATTRIBUTES, "last_update", "execution_date"))
+    affected = counted.select("id").unionByName(dimension.where(is_day).select("id")).distinct()
+    untouched = dimension.join(affected, "id", "left_anti")
+    touched = dimension.join(affected, "id", "left_semi")
 
-    per_id = dimension.groupBy("id").agg(
+    per_id = touched.groupBy("id").agg(
         F.min("sk").alias("_sk"),
         F.max(F.when(~is_day, F.col("execution_date"))).alias("_last_kept"),
         F.max(F.when(is_day, F.lit(True))).alias("_had_day"),
         F.count(F.when(~is_day, F.lit(1))).alias("_kept_rows"),
     )
-
     staged_close = counted.select("id", day_before(F.col("last_update")).alias("_close"))
-    kept = (dimension.where(~is_day)
+    kept = (touched.where(~is_day)
             .join(per_id.select("id", "_last_kept", "_had_day"), "id")
             .join(staged_close, "id", "left"))
     reopened = F.when(F.col("_had_day") & (F.col("execution_date") == F.col("_last_kept")),
@@ -137,7 +144,7 @@ def apply_day(dimension: DataFrame, staged: DataFrame, run_date, clock=None, fan
     if fanout:
         copies = F.greatest(F.lit(1).cast("long"), F.coalesce(F.col("_kept_rows"), F.lit(0)).cast("long"))
         new = new.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
-    return kept.unionByName(new.select(*DIMENSION_COLUMNS))
+    return untouched.select(*DIMENSION_COLUMNS).unionByName(kept).unionByName(new.select(*DIMENSION_COLUMNS))
 
 
 def close_open_versions(dimension: DataFrame, staged: DataFrame, run_date) -> DataFrame:
