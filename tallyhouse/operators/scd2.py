@@ -113,38 +113,40 @@ def apply_day(dimension: DataFrame, staged: DataFrame, run_date, clock=None, fan
     is_day = F.col("execution_date") == F.lit(day)
     counted = latest_per_id_day(
         staged.where(is_day).select("id", *ATTRIBUTES, "last_update", "execution_date"))
-    affected = counted.select("id").unionByName(dimension.where(is_day).select("id")).distinct()
+    affected = counted.select("id").unionByName(dimension.where(is_day).select("id"))
     untouched = dimension.join(affected, "id", "left_anti")
     touched = dimension.join(affected, "id", "left_semi")
 
-    per_id = touched.groupBy("id").agg(
-        F.min("sk").alias("_sk"),
-        F.max(F.when(~is_day, F.col("execution_date"))).alias("_last_kept"),
-        F.max(F.when(is_day, F.lit(True))).alias("_had_day"),
-        F.count(F.when(~is_day, F.lit(1))).alias("_kept_rows"),
-    )
-    staged_close = counted.select("id", day_before(F.col("last_update")).alias("_close"))
-    kept = (touched.where(~is_day)
-            .join(per_id.select("id", "_last_kept", "_had_day"), "id")
-            .join(staged_close, "id", "left"))
-    reopened = F.when(F.col("_had_day") & (F.col("execution_date") == F.col("_last_kept")),
-                      F.lit(None).cast("date")).otherwise(F.col("valid_to"))
-    kept = kept.withColumn("valid_to", reopened)
-    kept = kept.withColumn("valid_to", F.when(F.col("valid_to").isNull() & F.col("_close").isNotNull(),
-                                              F.col("_close")).otherwise(F.col("valid_to")))
-    kept = kept.select(*DIMENSION_COLUMNS)
-
-    new = counted.join(per_id.select("id", "_sk", "_kept_rows"), "id", "left")
-    fresh = dense_number(new.where(F.col("_sk").isNull()).select("id"), ["id"], name="_new_sk", start=high_water)
-    new = (new.join(fresh, "id", "left")
-           .withColumn("sk", F.coalesce(F.col("_sk"), F.col("_new_sk")))
-           .withColumn("valid_from", F.to_date("last_update"))
-           .withColumn("valid_to", F.lit(None).cast("date"))
-           .withColumn("processed_dttm", load_clock(clock)))
+    # The touched rows and the day's new versions, side by side per id.
+    old = touched.select(*DIMENSION_COLUMNS, F.when(is_day, F.lit("removed")).otherwise(F.lit("kept")).alias("_kind"),
+                         F.lit(None).cast("date").alias("_close"))
+    new = counted.select("id", *ATTRIBUTES, F.lit(None).cast("long").alias("sk"),
+                         F.to_date("last_update").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
+                         load_clock(clock).alias("processed_dttm"), F.lit(day).alias("execution_date"),
+                         F.lit("new").alias("_kind"), day_before(F.col("last_update")).alias("_close"))
+    by_id = Window.partitionBy("id")
+    kind = F.col("_kind")
+    both = (old.unionByName(new)
+            .withColumn("_last_kept", F.max(F.when(kind == "kept", F.col("execution_date"))).over(by_id))
+            .withColumn("_had_day", F.max(F.when(kind == "removed", F.lit(True))).over(by_id))
+            .withColumn("_close_id", F.max("_close").over(by_id))
+            .withColumn("_kept_rows", F.count(F.when(kind == "kept", F.lit(1))).over(by_id))
+            .withColumn("_sk_id", F.min("sk").over(by_id)))
+
+    # Reopen the latest remaining version if the day is rerun, then close open versions of staged ids.
+    latest = F.col("execution_date") == F.col("_last_kept")
+    reopened = F.when(latest & F.col("_had_day"), F.lit(None).cast("date")).otherwise(F.col("valid_to"))
+    closed = F.when(reopened.isNull() & F.col("_close_id").isNotNull(), F.col("_close_id")).otherwise(reopened)
+    kept = both.where(kind == "kept").withColumn("valid_to", closed).select(*DIMENSION_COLUMNS)
+
+    added = both.where(kind == "new")
+    fresh = dense_number(added.where(F.col("_sk_id").isNull()).select("id"), ["id"], name="_new_sk",
+                         start=high_water)
+    added = added.join(fresh, "id", "left").withColumn("sk", F.coalesce(F.col("_sk_id"), F.col("_new_sk")))
     if fanout:
-        copies = F.greatest(F.lit(1).cast("long"), F.coalesce(F.col("_kept_rows"), F.lit(0)).cast("long"))
-        new = new.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
-    return untouched.select(*DIMENSION_COLUMNS).unionByName(kept).unionByName(new.select(*DIMENSION_COLUMNS))
+        copies = F.greatest(F.lit(1).cast("long"), F.col("_kept_rows").cast("long"))
+        added = added.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
+    return untouched.select(*DIMENSION_COLUMNS).unionByName(kept).unionByName(added.select(*DIMENSION_COLUMNS))
 
 
 def close_open_versions(dimension: DataFrame, staged: DataFrame, run_date) -> DataFrame:
