@@ -79,7 +79,7 @@ def build_dimension(staged: DataFrame, clock=None) -> DataFrame:
 
 
 def expand_fanout(dimension: DataFrame) -> DataFrame:
-    """Repeat versions as the original load did: the k-th version of an id appears max(1, 2^(k-2)) times."""
+    """Repeat versions as a fan-out load does: the k-th version of an id appears max(1, 2^(k-2)) times."""
     nth = Window.partitionBy("id").orderBy("execution_date")
     ranked = dimension.withColumn("_k", F.row_number().over(nth))
     copies = F.greatest(F.lit(1), F.pow(F.lit(2), F.col("_k") - 2).cast("long"))
@@ -99,7 +99,7 @@ def apply_day(dimension: DataFrame, staged: DataFrame, run_date, clock=None, fan
     removal, so a rerun keeps every id's key. A run date older than the newest
     applied day is refused: rebuild the history in one pass instead.
     With ``fanout=True`` each new version is inserted once per remaining row of
-    its id, reproducing the duplicates of the original load.
+    its id (fan-out mode, kept for histories loaded that way).
 
     Only the ids staged on the day, or loaded on it before, can change. Their
     rows are split off with a semi join on that id set and reworked; all other

@@ -132,7 +132,7 @@ FANOUT_LAST = "2024-03-05"
 
 
 def dimension_with_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load five days one at a time reproducing the original load's duplicate versions."""
+    """Load five days one at a time in fan-out mode: each change inserted once per existing row of its id."""
     staged = read_staged_products(spark, source_dir).where(
         F.col("execution_date").between(F.lit(as_date(FANOUT_FIRST)), F.lit(as_date(FANOUT_LAST))))
     dim = _dimension(spark)

@@ -1,7 +1,7 @@
 """Bulk generation of orders with their lines, and insertion of parents with children.
 
-Two generation profiles reproduce the ranges of the shop's two order
-generators. Ids are allocated above the current highest id before anything
+Two generation profiles, named SQL and Python, fix the ranges of every
+field. Ids are allocated above the current highest id before anything
 is written; orders are appended first and their lines after them.
 """
 

@@ -1,4 +1,4 @@
--- Five days loaded with the original duplicates: the k-th version of an id appears max(1, 2^(k-2)) times.
+-- Five days loaded in fan-out mode: the k-th version of an id appears max(1, 2^(k-2)) times.
 WITH counted AS (
   SELECT * FROM (
     SELECT id, name, category, sub_category, last_update, execution_date,
