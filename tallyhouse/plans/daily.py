@@ -60,5 +60,5 @@ def dimension_after_product_load(spark: SparkSession, source_dir: str) -> DataFr
     dimension = ProductDimension(spark, f"{root}/dds.products")
     history = read_staged_products(spark, source_dir).where(F.col("execution_date") < F.lit(as_date(PRODUCT_DAY)))
     dimension.rebuild(history, DIMENSION_CLOCK)
-    stage = StagingTable(spark, f"{root}/stg.products", staged_schema(schemas.STAGE_PRODUCTS))
+    stage = StagingTable(spark, f"{root}/stg.products", staged_schema(schemas.STAGE_PRODUCTS), new=True)
     return load_product_day(spark, source_dir, dimension, stage, PRODUCT_DAY, PRODUCT_CLOCK)

@@ -117,7 +117,7 @@ def dimension_after_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dimension_after_empty_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the run date, empty its staged partition, apply it again: its versions go, predecessors reopen."""
-    stage = StagingTable(spark, work_dir(spark, "stg-products"), schemas.STAGED_PRODUCTS)
+    stage = StagingTable(spark, work_dir(spark, "stg-products"), schemas.STAGED_PRODUCTS, new=True)
     stage.import_rows(read_staged_products(spark, source_dir).where(
         F.col("execution_date") <= F.lit(as_date(EXAMPLE_DAY))))
     dim = _dimension(spark)
@@ -145,7 +145,7 @@ def dimension_with_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
 def replayed_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply every staged day in order, one daily load and one published snapshot per day."""
     staged = read_staged_products(spark, source_dir)
-    stage = StagingTable(spark, work_dir(spark, "stg-products"), schemas.STAGED_PRODUCTS)
+    stage = StagingTable(spark, work_dir(spark, "stg-products"), schemas.STAGED_PRODUCTS, new=True)
     stage.import_rows(staged)
     return _dimension(spark).replay(stage.read(), DIMENSION_CLOCK)
 

@@ -187,7 +187,7 @@ RANGE_CLOCK = "2024-05-01 01:00:00"
 
 
 def _stage_one(spark: SparkSession, source_dir: str, spec: LoadSpec, day=EXAMPLE_DAY, clock=EXAMPLE_CLOCK) -> DataFrame:
-    table = StagingTable(spark, work_dir(spark, f"stg-{spec.name}"), staged_schema(spec))
+    table = StagingTable(spark, work_dir(spark, f"stg-{spec.name}"), staged_schema(spec), new=True)
     stage_day(read_spec_source(spark, source_dir, spec), spec, day, clock, table)
     return table.read_day(day)
 
@@ -218,7 +218,7 @@ def staged_order_items_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _backfill_range(spark: SparkSession, source_dir: str, spec: LoadSpec) -> DataFrame:
-    table = StagingTable(spark, work_dir(spark, f"stg-{spec.name}"), staged_schema(spec))
+    table = StagingTable(spark, work_dir(spark, f"stg-{spec.name}"), staged_schema(spec), new=True)
     backfill(read_spec_source(spark, source_dir, spec), spec, RANGE_FIRST, RANGE_LAST, RANGE_CLOCK, table)
     return table.read()
 
@@ -251,7 +251,7 @@ def backfilled_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_items_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage two months of order lines and report rows moved per day, 'no data' for empty days."""
     spec = schemas.STAGE_ORDER_ITEMS
-    table = StagingTable(spark, work_dir(spark, f"stg-{spec.name}"), staged_schema(spec))
+    table = StagingTable(spark, work_dir(spark, f"stg-{spec.name}"), staged_schema(spec), new=True)
     backfill(read_spec_source(spark, source_dir, spec), spec, RANGE_FIRST, RANGE_LAST, RANGE_CLOCK, table)
     return load_report(table.read(), RANGE_FIRST, RANGE_LAST)
 

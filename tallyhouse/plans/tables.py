@@ -66,7 +66,7 @@ def staged_products_loaded_between(spark: SparkSession, source_dir: str) -> Data
 
 
 def _staging_copy(spark: SparkSession, source_dir: str) -> StagingTable:
-    table = StagingTable(spark, work_dir(spark, "stg-products"), schemas.STAGED_PRODUCTS)
+    table = StagingTable(spark, work_dir(spark, "stg-products"), schemas.STAGED_PRODUCTS, new=True)
     table.import_rows(read_staged_products(spark, source_dir))
     return table
 

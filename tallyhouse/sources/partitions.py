@@ -41,10 +41,12 @@ def partition_path(root: str, day) -> str:
 class StagingTable:
     """A Parquet table partitioned by ``execution_date`` with a declared schema."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, new: bool = False):
+        """``new=True`` states that ``root`` is a folder created for this table in this run, still empty."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._empty = new
 
     @property
     def data_schema(self) -> StructType:
@@ -65,6 +67,7 @@ class StagingTable:
         """Overwrite exactly partition ``day`` with ``batch``; an empty batch clears the day."""
         rows = batch.select(*[f.name for f in self.data_schema.fields])
         rows.write.mode("overwrite").parquet(partition_path(self.root, day))
+        self._empty = False
 
     def clear_day(self, day) -> None:
         """Remove one run date's rows, leaving every other partition as it was."""
@@ -72,6 +75,8 @@ class StagingTable:
 
     def days_with_rows(self, days: list) -> set:
         """The days of ``days`` whose partitions currently hold rows (a small, range-bounded set)."""
+        if self._empty:
+            return set()
         wanted = [as_date(d) for d in days]
         present = self.read().where(F.col(PARTITION).isin(wanted)).select(PARTITION).distinct().collect()
         return {r[0] for r in present}
@@ -92,6 +97,7 @@ class StagingTable:
         (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.root))
         metrics = observation.get
+        self._empty = False
         written = {as_date(d) for d in (metrics.get("days") or [])}
         for day in sorted(before - written):
             self.clear_day(day)
@@ -101,6 +107,7 @@ class StagingTable:
         """Write an existing extract (rows with ``execution_date``) as this table, one partition per day."""
         (cluster_by_day(rows.select(*[f.name for f in self.schema.fields]))
          .write.mode("overwrite").partitionBy(PARTITION).parquet(self.root))
+        self._empty = False
 
 
 def days_between(first_day, last_day) -> list[dt.date]:
