@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
@@ -18,28 +18,37 @@ def _src(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return read_source(spark, table_path(source_dir, table), schemas.SOURCE_SCHEMAS[table], table)
 
 
+def split_order_items(checked: DataFrame, root: str) -> dict:
+    """Write checked lines once, partitioned into ``outcome=clean`` and ``outcome=quarantine``.
+
+    Returns the number of clean and quarantined lines, counted while writing.
+    """
+    observation = Observation("order_items_split")
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    counted = checked.withColumn("outcome", outcome).observe(
+        observation, F.count(F.when(F.col("reason").isNull(), 1)).alias("clean"),
+        F.count(F.col("reason")).alias("quarantined"))
+    counted.write.partitionBy("outcome").parquet(root)
+    metrics = observation.get
+    return {"clean": int(metrics.get("clean") or 0), "quarantined": int(metrics.get("quarantined") or 0)}
+
+
 def quarantined_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split order lines into a clean table and a quarantine with reasons; return the quarantine.
 
     Both tables are written in one pass over the lines: the checked lines are
-    written once, partitioned by outcome, and the two parts are read back.
+    written once, partitioned by outcome, and the quarantine part is read back.
     """
     checked = quality.quarantine_reasons(_src(spark, source_dir, "shop_order_items"),
                                          _src(spark, source_dir, "shop_orders"),
                                          _src(spark, source_dir, "shop_products"),
                                          _src(spark, source_dir, "shop_currencies"))
     root = work_dir(spark, "order-items-checked")
-    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(root)
+    split_order_items(checked, root)
     written = spark.read.parquet(root)
     return written.where(F.col("outcome") == "quarantine").select(*quality.ORDER_LINE_COLUMNS, "reason")
 
 
-def quarantine_counts(written_root: str, spark: SparkSession) -> DataFrame:
-    """Counts of clean and quarantined lines of a checked split."""
-    return spark.read.parquet(written_root).groupBy("outcome").count()
-
-
 def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """(order, product) pairs of order lines whose order or product does not exist."""
     return quality.orphan_lines(_src(spark, source_dir, "shop_order_items"), _src(spark, source_dir, "shop_orders"),

@@ -37,8 +37,8 @@ def read_window(spark: SparkSession, url: str, table: str, schema: StructType, d
     windowed = (f"(SELECT * FROM {table} WHERE {change_column} {lower} TIMESTAMP '{start:%Y-%m-%d %H:%M:%S}' "
                 f"AND {change_column} < TIMESTAMP '{end:%Y-%m-%d %H:%M:%S}') changed")
     bounds = spark.read.jdbc(url, key_bounds_query(table, key), properties=props).first()
-    lo = int(bounds["lo"] if bounds["lo"] is not None else 0)
-    hi = int(bounds["hi"] if bounds["hi"] is not None else 0)
+    lo = int(bounds[0] if bounds[0] is not None else 0)
+    hi = int(bounds[1] if bounds[1] is not None else 0)
     df = spark.read.jdbc(url, windowed, column=key, lowerBound=lo, upperBound=hi + 1,
                          numPartitions=num_partitions, properties={**props, "preferTimestampNTZ": "true"})
     return conform(df, schema, table)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from tallyhouse import schemas
 from tallyhouse.operators import quality
 from tallyhouse.operators.metrics import best_score_gate
@@ -34,3 +36,16 @@ def test_quarantine_first_rule_wins(spark):
     got = [r.reason for r in quality.quarantine_reasons(lines, orders, products, currencies).collect()]
     assert sorted(got, key=str) == sorted(["bad_quantity", "no_price", "bad_discount", "unknown_currency",
                                            "unknown_order", "unknown_product", None], key=str)
+
+
+def test_split_reports_counts(spark, tmp_path):
+    from tallyhouse.plans.quality import split_order_items
+
+    t = dt.datetime(2024, 3, 1)
+    checked = spark.createDataFrame(
+        [(1, 1, 1, Decimal("1.00"), 1, Decimal("0.00"), t, t, None),
+         (1, 1, 0, Decimal("1.00"), 1, Decimal("0.00"), t, t, "bad_quantity"),
+         (1, 1, 0, Decimal("1.00"), 1, Decimal("0.00"), t, t, "bad_quantity")],
+        StructType(schemas.ORDER_ITEMS.fields + [StructField("reason", StringType())]))
+    assert split_order_items(checked, str(tmp_path / "split")) == {"clean": 1, "quarantined": 2}
+    assert spark.read.parquet(str(tmp_path / "split")).where("outcome = 'quarantine'").count() == 2
