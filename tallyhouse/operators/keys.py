@@ -2,10 +2,10 @@
 
 Dense numbering must not funnel a table through one task, which a global
 ``row_number()`` window does. ``dense_number`` range-partitions rows on the
-ordering key, counts each partition, prefix-sums those counts (one row per
-partition, so the table is small whatever the data size) and adds the offset to
-each row's position inside its sorted partition. The result equals a global
-``row_number()`` over the same order.
+ordering key, checkpoints them, counts each partition, prefix-sums those
+counts (one row per partition, so the table is small whatever the data size)
+and adds the offset to each row's position inside its sorted partition. The
+result equals a global ``row_number()`` over the same order.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import checkpoint_root
+
 _PART = "_dn_part"
 _LOCAL = "_dn_local"
 _OFFSET = "_dn_offset"
@@ -38,6 +40,12 @@ def dense_number(df: DataFrame, order_by: list[str | Column], name: str = "rank"
               .withColumn(_PART, F.shiftrightunsigned("_dn_mid", 33))
               .withColumn(_LOCAL, F.col("_dn_mid") - F.shiftleft(F.col(_PART), 33))
               .drop("_dn_mid"))
+    # The range bounds are sampled from the input, whose row order after a
+    # shuffle is not fixed. Positions and counts must come from one split, so
+    # the tagged rows are checkpointed once into the shared checkpoint folder
+    # and both branches read them.
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     # One row per partition: small by construction, so it is broadcast.
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_dn_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
