@@ -91,7 +91,8 @@ def newest_day(dimension: DataFrame):
     return dimension.agg(F.max("execution_date")).first()[0]
 
 
-def apply_day(dimension: DataFrame, staged: DataFrame, run_date, clock=None, fanout: bool = False) -> DataFrame:
+def apply_day(dimension: DataFrame, staged: DataFrame, run_date, clock=None, fanout: bool = False,
+              summary: tuple | None = None) -> DataFrame:
     """Apply the staged rows of ``run_date`` to ``dimension`` and return the new dimension.
 
     A rerun first removes the day's earlier rows and reopens the versions that
@@ -100,6 +101,8 @@ def apply_day(dimension: DataFrame, staged: DataFrame, run_date, clock=None, fan
     applied day is refused: rebuild the history in one pass instead.
     With ``fanout=True`` each new version is inserted once per remaining row of
     its id (fan-out mode, kept for histories loaded that way).
+    ``summary`` = (newest run date, highest key) of ``dimension`` when already
+    known, which saves a scan of the dimension.
 
     Only the ids staged on the day, or loaded on it before, can change. Their
     rows are split off with a semi join on that id set and reworked; all other
@@ -107,7 +110,9 @@ def apply_day(dimension: DataFrame, staged: DataFrame, run_date, clock=None, fan
     shuffled (the id set is broadcast when adaptive execution finds it small).
     """
     day = as_date(run_date)
-    newest, high_water = dimension.agg(F.max("execution_date"), F.coalesce(F.max("sk"), F.lit(0)).cast("long")).first()
+    if summary is None:
+        summary = dimension.agg(F.max("execution_date"), F.max("sk").cast("long")).first()
+    newest, high_water = summary[0], summary[1] or 0
     if newest is not None and day < newest:
         raise ValueError(f"run date {day} is older than the newest applied day {newest}; rebuild the dimension")
     is_day = F.col("execution_date") == F.lit(day)

@@ -39,7 +39,7 @@ class ProductDimension:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = SnapshotTable(spark, root, schemas.DIMENSION)
+        self.table = SnapshotTable(spark, root, schemas.DIMENSION, key="sk", day="execution_date")
 
     def read(self) -> DataFrame:
         """The published dimension; an empty typed table if none was published (the table is created on first use)."""
@@ -57,7 +57,9 @@ class ProductDimension:
 
     def load_day(self, staged: DataFrame, run_date, clock, fanout: bool = False, check: bool = False) -> DataFrame:
         """Apply one run date of ``staged`` to the published dimension and publish the result."""
-        updated = scd2.apply_day(self.read(), staged, run_date, clock, fanout=fanout)
+        entry = self.table.latest()
+        summary = (entry["newest_day"], entry["high_key"]) if entry is not None else (None, 0)
+        updated = scd2.apply_day(self.read(), staged, run_date, clock, fanout=fanout, summary=summary)
         return self.table.publish(updated, run_date=as_date(run_date), validate=assert_integrity if check else None)
 
     def replay(self, staged: DataFrame, clock, days: list | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ class CatalogueFile:
         version = (rows or 0) + 1
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}.csv"
         write_csv(catalogue.select(*[f.name for f in schemas.CATALOGUE.fields]), path)
-        append_log(self.spark, self.log_path, [(version, path, None, None, None, None)])
+        append_log(self.spark, self.log_path, [(version, path, None, None, None, None, None, None)])
         return read_csv(self.spark, path, schemas.CATALOGUE)
 
 

@@ -20,8 +20,11 @@ from pyspark.errors import AnalysisException
 
 from tallyhouse.schemas import BIGINT, DATE, STRING, TS, struct
 
+# One row per published state. ``high_key`` and ``newest_day`` summarise the state
+# (highest key, latest run date) for tables that name such columns, so a following
+# load need not scan the state for them.
 LOG_SCHEMA = struct(("version", BIGINT), ("path", STRING), ("run_date", DATE), ("batch_id", BIGINT), ("rows", BIGINT),
-                    ("committed_at", TS))
+                    ("committed_at", TS), ("high_key", BIGINT), ("newest_day", DATE))
 
 
 def read_log(spark: SparkSession, log_path: str, schema: StructType = LOG_SCHEMA) -> DataFrame:
@@ -44,10 +47,14 @@ class SnapshotTable:
     tracked by this object, so a loop of loads does not reread the log.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str | None = None,
+                 day: str | None = None):
+        """``key`` and ``day`` name columns whose maximum is recorded with every published state."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.key = key
+        self.day = day
         self.log_path = f"{self.root}/_log"
         self._latest = None
         self._read_log = False
@@ -86,16 +93,20 @@ class SnapshotTable:
         version = 1 if entry is None else entry["version"] + 1
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         observation = Observation(f"publish_{version}")
-        rows = df.select(*[f.name for f in self.schema.fields]).observe(
-            observation, F.count(F.lit(1)).alias("rows"))
+        metrics = [F.count(F.lit(1)).alias("rows"),
+                   (F.max(self.key) if self.key else F.lit(None)).cast("long").alias("high_key"),
+                   (F.max(self.day) if self.day else F.lit(None)).cast("date").alias("newest_day")]
+        rows = df.select(*[f.name for f in self.schema.fields]).observe(observation, *metrics)
         rows.write.mode("errorifexists").parquet(path)
-        count = int(observation.get.get("rows") or 0)
+        observed = observation.get
+        count = int(observed.get("rows") or 0)
+        high_key, newest = observed.get("high_key"), observed.get("newest_day")
         written = self.spark.read.schema(self.schema).parquet(path)
         if validate is not None:
             validate(written)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        append_log(self.spark, self.log_path, [(version, path, run_date, batch_id, count, now)])
+        append_log(self.spark, self.log_path, [(version, path, run_date, batch_id, count, now, high_key, newest)])
         self._latest = {"version": version, "path": path, "run_date": run_date, "batch_id": batch_id,
-                        "rows": count, "committed_at": now}
+                        "rows": count, "committed_at": now, "high_key": high_key, "newest_day": newest}
         self._read_log = True
         return written
