@@ -77,9 +77,12 @@ class StagingTable:
         """The days of ``days`` whose partitions currently hold rows (a small, range-bounded set)."""
         if self._empty:
             return set()
-        wanted = [as_date(d) for d in days]
-        present = self.read().where(F.col(PARTITION).isin(wanted)).select(PARTITION).distinct().collect()
-        return {r[0] for r in present}
+        wanted = {as_date(d) for d in days}
+        if not wanted:
+            return set()
+        in_range = F.col(PARTITION).between(F.lit(min(wanted)), F.lit(max(wanted)))
+        present = self.read().where(in_range).select(PARTITION).distinct().collect()
+        return {r[0] for r in present} & wanted
 
     def replace_days(self, rows: DataFrame, days: list) -> dict:
         """Write rows of many days in one job; days of ``days`` without rows end empty.

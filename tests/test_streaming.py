@@ -31,7 +31,7 @@ def test_staging_stream_restart(spark, tmp_path):
     start_staging(spark, incoming, spec, target, checkpoint).awaitTermination()
     got = read_staged(spark, target, spec).drop("processed_dttm")
     batch = StagingTable(spark, str(tmp_path / "batch"), staged_schema(spec))
-    backfill(source, spec, "2020-01-01", "2030-12-31", "2024-05-01 01:00:00", batch)
+    backfill(source, spec, "2023-01-01", "2025-12-31", "2024-05-01 01:00:00", batch)
     assert_same_bag(got.collect(), batch.read().drop("processed_dttm").collect())
 
 
@@ -49,3 +49,16 @@ def test_dimension_stream_out_of_order_with_restart(spark, tmp_path):
     cols = [c for c in schemas.DIMENSION.fieldNames() if c != "processed_dttm"]
     assert_same_bag(restarted.read().select(cols).collect(),
                     scd2.build_dimension(staged, "2024-05-01 02:00:00").select(cols).collect())
+
+
+def test_each_staging_stream_equals_the_batch_load(spark, tmp_path):
+    from tallyhouse.streaming import staging as streams
+
+    folder = data_dir("odd")
+    for job, spec in ((streams.streamed_products, schemas.STAGE_PRODUCTS),
+                      (streams.streamed_orders, schemas.STAGE_ORDERS),
+                      (streams.streamed_order_items, schemas.STAGE_ORDER_ITEMS)):
+        got = job(spark, folder).drop("processed_dttm")
+        batch = StagingTable(spark, str(tmp_path / spec.name), staged_schema(spec))
+        backfill(read_spec_source(spark, folder, spec), spec, "2023-01-01", "2025-12-31", "2024-05-01 01:00:00", batch)
+        assert_same_bag(got.collect(), batch.read().drop("processed_dttm").collect())
