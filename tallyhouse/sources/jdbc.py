@@ -21,6 +21,15 @@ def key_bounds_query(table: str, key: str) -> str:
     return f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) bounds"
 
 
+def window_query(table: str, day, include_start: bool = True, change_column: str = "last_update") -> str:
+    """The pushed-down query of one run date's changed rows, as a derived table."""
+    start = dt.datetime.combine(as_date(day), dt.time())
+    end = start + dt.timedelta(days=1)
+    lower = ">=" if include_start else ">"
+    return (f"(SELECT * FROM {table} WHERE {change_column} {lower} TIMESTAMP '{start:%Y-%m-%d %H:%M:%S}' "
+            f"AND {change_column} < TIMESTAMP '{end:%Y-%m-%d %H:%M:%S}') changed")
+
+
 def read_window(spark: SparkSession, url: str, table: str, schema: StructType, day,
                 include_start: bool = True, key: str = "id", num_partitions: int = 8,
                 properties: dict | None = None, change_column: str = "last_update") -> DataFrame:
@@ -30,12 +39,7 @@ def read_window(spark: SparkSession, url: str, table: str, schema: StructType, d
     the pushed-down query, so the database filters before sending rows.
     """
     props = dict(properties or {})
-    d = as_date(day)
-    start = dt.datetime.combine(d, dt.time())
-    end = start + dt.timedelta(days=1)
-    lower = ">=" if include_start else ">"
-    windowed = (f"(SELECT * FROM {table} WHERE {change_column} {lower} TIMESTAMP '{start:%Y-%m-%d %H:%M:%S}' "
-                f"AND {change_column} < TIMESTAMP '{end:%Y-%m-%d %H:%M:%S}') changed")
+    windowed = window_query(table, day, include_start, change_column)
     bounds = spark.read.jdbc(url, key_bounds_query(table, key), properties=props).first()
     lo = int(bounds[0] if bounds[0] is not None else 0)
     hi = int(bounds[1] if bounds[1] is not None else 0)
