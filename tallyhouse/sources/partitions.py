@@ -23,15 +23,15 @@ PARTITION = "execution_date"
 
 
 def cluster_by_day(rows: DataFrame) -> DataFrame:
-    """Range-partition rows on (run date, row hash) before a multi-day write.
+    """Rebalance rows by run date before a multi-day write.
 
     Written straight from the scan, every task would open a file in every day
-    it meets: tasks x days small files. Range partitioning gives each task a
-    contiguous slice of one or a few days, and the row hash lets a day holding
-    a large share of the rows spread over many tasks instead of one.
+    it meets: tasks x days small files. A rebalance on the run date lets
+    adaptive execution give each output task one day's rows, coalescing small
+    days and splitting a day that holds a large share of the rows over many
+    tasks.
     """
-    spread = F.xxhash64(*[F.col(c) for c in rows.columns])
-    return rows.repartitionByRange(F.col(PARTITION), spread)
+    return rows.hint("rebalance", PARTITION)
 
 
 def partition_path(root: str, day) -> str:
@@ -65,7 +65,9 @@ class StagingTable:
 
     def replace_day(self, day, batch: DataFrame) -> None:
         """Overwrite exactly partition ``day`` with ``batch``; an empty batch clears the day."""
-        rows = batch.select(*[f.name for f in self.data_schema.fields])
+        # A day's changed rows are scattered over the whole source; a rebalance
+        # lets adaptive execution write them as a few files of sensible size.
+        rows = batch.select(*[f.name for f in self.data_schema.fields]).hint("rebalance")
         rows.write.mode("overwrite").parquet(partition_path(self.root, day))
         self._empty = False
 
