@@ -1,6 +1,6 @@
 """The type-2 product dimension.
 
-Rules, kept from the daily product load:
+Rules of the daily product load:
 
 - per product id and run date one staged row counts: the greatest
   ``last_update``, ties broken by the smallest name, category, sub-category
