@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -73,10 +73,8 @@ def stage_day(source: DataFrame, spec: LoadSpec, day, clock, table: StagingTable
     An empty extract clears the day. The row count is observed while writing.
     Returns ``{"target", "execution_date", "rows_moved", "status"}``.
     """
-    observation = Observation(f"stage_{spec.name}")
     batch = stamp(extract_day(source, spec, day), spec, clock, execution_date=day)
-    table.replace_day(day, batch.observe(observation, F.count(F.lit(1)).alias("rows")))
-    rows = int(observation.get.get("rows") or 0)
+    rows = table.replace_day(day, batch)
     return {"target": spec.target, "execution_date": as_date(day), "rows_moved": rows, "status": status_of(rows)}
 
 

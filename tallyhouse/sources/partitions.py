@@ -63,13 +63,19 @@ class StagingTable:
         """One run date's rows; the partition filter prunes every other folder."""
         return self.read().where(F.col(PARTITION) == F.lit(as_date(day)))
 
-    def replace_day(self, day, batch: DataFrame) -> None:
-        """Overwrite exactly partition ``day`` with ``batch``; an empty batch clears the day."""
+    def replace_day(self, day, batch: DataFrame) -> int:
+        """Overwrite exactly partition ``day`` with ``batch``; an empty batch clears the day.
+
+        Returns the number of rows written, counted in the writing stage itself.
+        """
         # A day's changed rows are scattered over the whole source; a rebalance
         # lets adaptive execution write them as a few files of sensible size.
-        rows = batch.select(*[f.name for f in self.data_schema.fields]).hint("rebalance")
+        observation = Observation(f"replace_{as_date(day).isoformat()}")
+        rows = (batch.select(*[f.name for f in self.data_schema.fields]).hint("rebalance")
+                .observe(observation, F.count(F.lit(1)).alias("rows")))
         rows.write.mode("overwrite").parquet(partition_path(self.root, day))
         self._empty = False
+        return int(observation.get.get("rows") or 0)
 
     def clear_day(self, day) -> None:
         """Remove one run date's rows, leaving every other partition as it was."""
