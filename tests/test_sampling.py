@@ -97,3 +97,22 @@ def test_release_more_than_pending(spark, tmp_path):
     assert release_products(cat, products_path, 5, 42, "2024-05-01 10:00:00").count() == 0
     assert sorted(r.name for r in spark.read.parquet(products_path).collect()) == ["a, b", "it's", "old"]
     assert first[0].created_dt == dt.datetime(2024, 5, 1, 10)
+
+
+def test_release_job_flags_exactly_the_released_rows(spark):
+    from tallyhouse.plans import release
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    released = release.released_products(spark, folder)
+    after = release.catalogue_after_release(spark, folder)
+    before = release.read_catalogue(spark, folder)
+    pending = before.where(F.col("downloaded") == 0).count()
+    changed = (after.join(before.select("row_key", F.col("downloaded").alias("old")), "row_key")
+               .where(~F.col("downloaded").eqNullSafe(F.col("old"))))
+    assert changed.where((F.col("old") != 0) | (F.col("downloaded") != 1)).count() == 0
+    assert {r.row_key for r in changed.collect()} == {r.row_key for r in released.collect()}
+    assert released.count() == min(release.RELEASE_N, pending) and after.count() == before.count()
+    top = spark.read.parquet(f"{folder}/shop_products.parquet").agg(F.max("id")).first()[0]
+    ids = sorted(r.id for r in released.collect())
+    assert ids == list(range(top + 1, top + 1 + len(ids)))
