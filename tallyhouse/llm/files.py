@@ -28,7 +28,7 @@ def written(path: str) -> Iterator:
     """A new file for writing bytes; folders are made as needed."""
     system, place = fs.FileSystem.from_uri(path)
     system.create_dir(place.rpartition("/")[0], recursive=True)
-    with system.open_output_stream(place) as out:
+    with system.open_output_stream(place, compression=None) as out:
         yield out
 
 

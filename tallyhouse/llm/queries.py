@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.llm import counting, mixing, packing, tokenfiles
+from tallyhouse.llm import counting, mixing, packing, tokenfiles, toxicity, warc
 from tallyhouse.llm.tables import table
 from tallyhouse.llm.tokens import tokenizer_path
 
@@ -28,3 +29,16 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as read back from bit-packed token files."""
     return tokenfiles.token_file_round_trip(spark, table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=2)
+
+
+def scored_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of two thirds of the ids; the rest is held out."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    scores = toxicity.toxicity_scores(docs, labels.where(~toxicity.held_out(F.col("doc_id"))), threshold=0.7)
+    return scores.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "worst_sentence")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from web archives in which equal payloads are stored once."""
+    records = warc.archive_round_trip(spark, table(spark, folder, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
