@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import counting, mixing, packing, tokenfiles, toxicity, warc
+from tallyhouse.llm import counting, jaccard, mixing, packing, tokenfiles, toxicity, warc
 from tallyhouse.llm.tables import table
 from tallyhouse.llm.tokens import tokenizer_path
 
@@ -42,3 +42,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from web archives in which equal payloads are stored once."""
     records = warc.archive_round_trip(spark, table(spark, folder, "pages"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return jaccard.similar_documents(table(spark, folder, "documents"))
