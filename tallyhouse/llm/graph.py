@@ -38,13 +38,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 def tiles(members: DataFrame, group: str, node: str, weight: str, most: int) -> DataFrame:
     """Split groups whose summed ``weight`` is over ``most`` into blocks, and pair up the blocks.
 
-    Adds column tile. Every two members of a group meet in at least one tile, and a tile holds about twice ``most``.
+    Adds tile, the row's own block, and the tile's first_block and last_block. Every two members of a group meet in
+    exactly one tile if their blocks differ, and in the tile of their block alone if not. A tile holds about twice
+    ``most``.
     """
     blocks = stored(members.groupBy(group).agg(F.ceil(F.sum(weight) / F.lit(most)).cast("int").alias("_blocks")).where("_blocks > 1"), "blocks")
     split = members.join(blocks, group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
-    own = F.pmod(F.xxhash64(node), F.col("_blocks")).cast("int")
-    meets = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda other: F.least(own, other) * F.col("_blocks") + F.greatest(own, other))
-    return split.withColumn("_pair", F.explode(meets)).withColumn("tile", F.xxhash64(group, "_pair")).drop("_blocks", "_pair")
+    split = split.withColumn("block", F.pmod(F.xxhash64(node), F.col("_blocks")).cast("int"))
+    split = split.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    split = split.withColumn("first_block", F.least("block", "_other")).withColumn("last_block", F.greatest("block", "_other"))
+    return split.withColumn("tile", F.xxhash64(group, "first_block", "last_block")).drop("_blocks", "_other")
 
 
 def gathered(rows: DataFrame, key: str) -> DataFrame:

@@ -293,3 +293,16 @@ def with_components(rows: DataFrame, by_node: DataFrame, linked: DataFrame) -> D
     by_doc = stored(grouped.join(least, "group").select("node", "component_id"), "node-components")
     found = F.when((F.col("size") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
     return rows.join(by_doc, "node", "left").withColumn("component_id", F.coalesce(found, F.col("doc_id")))
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group those with its smallest doc_id, once.
+
+    Rows without links or without a doc_id all stay, except that rows with the same doc_id and text count once.
+    """
+    groups_of = similar_documents(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.join(stored(groups_of, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(repeated, "repeated-ids")
+    twice = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(twice.select(*docs.columns))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import counting, jaccard, mixing, packing, tokenfiles, toxicity, warc
+from tallyhouse.llm import counting, jaccard, mixing, nearest, packing, tokenfiles, toxicity, vectordups, warc
 from tallyhouse.llm.tables import table
 from tallyhouse.llm.tokens import tokenizer_path
 
@@ -47,3 +47,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return jaccard.similar_documents(table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each embedding belongs to, within its label."""
+    return vectordups.near_duplicate_vectors(table(spark, folder, "embeddings"), least=0.98)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth id."""
+    embeddings = table(spark, folder, "embeddings")
+    return nearest.nearest_vectors(embeddings, embeddings.where("vec_id % 20 = 0"), count=20)

@@ -24,6 +24,7 @@ LEAST_DOCUMENTS, LEAST_SIGNIFICANCE = 3, 14.0
 SENTENCE_ENDS = np.isin(np.arange(256), [*b".!?\n"])
 SAMPLE_PER_LABEL = 4_000
 STEPS = 200
+MADE = ["score", "worst_sentence", "worst_score"]
 
 
 def _sentences(column: pa.Array) -> tuple[np.ndarray, ...]:
@@ -131,22 +132,18 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
     return weights, bias
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
-    """doc_id, score, predicted (1 if score >= threshold, else 0), worst_sentence and worst_score of every document.
-
-    Learns from ``labels`` (doc_id, toxic); the score depends on nothing but the text. Null and empty texts and texts
-    without letters get the score of one sentence without known words, and no worst sentence.
-    """
+def _with_scores(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """``docs``, whose column text is a string, with the columns score, worst_sentence and worst_score at the end."""
     weights, bias = train(docs, labels, per_label)
     model = docs.sparkSession.sparkContext.broadcast((weights.astype(np.float32), bias))
-    schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64()), ("worst_sentence", pa.string()), ("worst_score", pa.float64())])
+    place = docs.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = model.value
         nothing = -np.logaddexp(0, bias)
         for batch in batches:
             for part in slices(batch, "text"):
-                features, sentence, text, first, data, starts = _sentences(part.column(1))
+                features, sentence, text, first, data, starts = _sentences(part.column(place))
                 clean = _log_clean(features, sentence, weights, bias, text.size)
                 whole = np.bincount(text, clean, part.num_rows)
                 whole[np.bincount(text, minlength=part.num_rows) == 0] = nothing
@@ -157,11 +154,28 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7,
                 for i, doc in zip(lead.tolist(), text[lead].tolist()):
                     own = data[first[i]:min(stops[i + 1], starts[doc + 1])].tobytes()
                     worst[doc], worst_score[doc] = own.decode("utf-8", "replace").strip(), -np.expm1(clean[i])
-                yield arrow_batch(schema, doc_id=part.column(0), score=-np.expm1(whole), worst_sentence=worst, worst_score=worst_score)
+                made = [pa.array(-np.expm1(whole)), pa.array(worst, pa.string()), pa.array(worst_score, pa.float64())]
+                yield pa.RecordBatch.from_arrays([*part.columns, *made], names=[*part.schema.names, *MADE])
+
+    declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    return docs.mapInArrow(score, f"{declared}, score double, worst_sentence string, worst_score double")
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
+    """doc_id, score, predicted (1 if score >= threshold, else 0), worst_sentence and worst_score of every document.
+
+    Learns from ``labels`` (doc_id, toxic); the score depends on nothing but the text. Null and empty texts and texts
+    without letters get the score of one sentence without known words, and no worst sentence.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return (_with_scores(rows, labels, per_label)
+            .select("doc_id", "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "worst_sentence", "worst_score"))
+
 
-    scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        score, "doc_id long, score double, worst_sentence string, worst_score double")
-    return scored.select("doc_id", "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "worst_sentence", "worst_score")
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
+    """The rows of ``docs`` with a score below ``threshold``, with all their columns, whatever these are called."""
+    rows = docs.select("doc_id", F.col("text").cast("string"), F.struct(*docs.columns).alias("row"))
+    return _with_scores(rows, labels, per_label).where(F.col("score") < threshold).select("row.*")
 
 
 def held_out(doc_id: Column) -> Column:
