@@ -25,7 +25,7 @@ from tallyhouse.llm.vectors import hash_strings, is_valid, matrix
 TREES = 64
 BITS = 32
 #: Candidates to reach, with repeats between trees, as a share of the vectors searched.
-CANDIDATES = 0.5
+CANDIDATES = 1.25
 BLOCK_VECTORS = 8_192
 BLOCK_QUERIES = 4_096
 
