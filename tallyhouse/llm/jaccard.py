@@ -35,6 +35,7 @@ BUCKET_BYTES = 64_000_000
 LIST_NODES = 4_096
 TILE_SHINGLES = 2_000_000
 FANOUT = 16
+FILTER_BITS = 1 << 24
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -236,6 +237,31 @@ def _meetings(docs: DataFrame, copies: np.ndarray, frequent: np.ndarray, buckets
     return posted.mapInArrow(meet, "list long, node long").distinct()
 
 
+def _sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """doc_id, node, size and shingles of the chosen documents, and of few others.
+
+    The texts stay where they are: a bitmap of fixed size, with one bit per hash of a chosen id, tells each task which
+    texts to read. A full bitmap would only let more documents through.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bits = chosen.groupBy(F.floor(place / 32).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits")).toArrow()
+    words = np.zeros(FILTER_BITS // 32, np.int64)
+    words[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+    filled = docs.sparkSession.sparkContext.broadcast(words.astype(np.uint32))
+    schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("size", pa.int64()), ("found", pa.binary())])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            wanted = np.flatnonzero(filled.value[at // 32] >> (at % 32).astype(np.uint32) & 1)
+            for part in slices(batch.take(pa.array(wanted)), "text"):
+                found, _, size, node = shingles(part.column(1))
+                ends = np.cumsum(size)
+                yield arrow_batch(schema, doc_id=part.column(0), node=node, size=size, found=[found[b - n:b].tobytes() for b, n in zip(ends, size)])
+
+    return docs.select("doc_id", "text", place.alias("place")).mapInArrow(read, "doc_id long, node long, size long, found binary")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, for every row of ``docs``.
 
@@ -263,18 +289,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             yield _link_rows(table, possible_links(table["size"].to_numpy(), table["vector"].to_pylist()))
 
     families = connected_components(gathered(members, "tile").mapInArrow(bounded, "a long, b long"))
-    schema = pa.schema([("family", pa.int64()), ("node", pa.int64()), ("size", pa.int64()), ("found", pa.binary())])
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found, _, size, node = shingles(part.column(0))
-                ends, right = np.cumsum(size), np.flatnonzero(node == part.column(1).to_numpy())
-                yield arrow_batch(schema, family=part.column(2).take(pa.array(right)), node=node[right], size=size[right],
-                                  found=[found[ends[i] - size[i]:ends[i]].tobytes() for i in right])
-
     chosen = stored(families.join(wanted, "node").select("doc_id", "node", F.col("component").alias("family")), "families")
-    found = with_id.join(chosen, "doc_id").select("text", "node", "family").mapInArrow(sets, "family long, node long, size long, found binary")
+    found = _sets(with_id, chosen).join(chosen, ["doc_id", "node"]).dropDuplicates(["node"])
     whole = tiles(stored(found, "family-sets"), "family", "node", "size", TILE_SHINGLES).select("tile", "node", "size", "found")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
