@@ -37,7 +37,7 @@ def load_clock(clock: str | dt.datetime | None = None, offset_hours: int = 0) ->
 
 def write_time() -> Column:
     """The time a row is written, zone-less in UTC."""
-    return F.localtimestamp()
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
 
 
 def change_date(ts: Column) -> Column:

@@ -6,29 +6,33 @@ seed and the keys only, never on partitioning or task retries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.random import uniform
 from tallyhouse.operators.keys import dense_number
 
-# Up to this many picks a top-k sort is used: every task keeps n rows and one
-# task merges them, so n must stay small. Beyond it the picks are ranked by a
-# distributed dense numbering.
-TOP_K_ROWS = 1_000
+# Fixed slices of the draw; only the slice that holds the last pick is ordered.
+SLICES = 4096
 
 
 def sample_n(df: DataFrame, n: int, seed: int, key: str, tag: str = "pick") -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows, every subset of that size equally likely.
 
     Rows are ordered by an independent uniform draw per key (a random
-    permutation) and the first ``n`` kept. ``key`` must be unique.
+    permutation) and the first ``n`` kept. ``key`` must be unique. Rows are
+    counted per slice of the draw; slices below the last pick are kept whole.
     """
-    drawn = df.withColumn("_u", uniform(seed, tag, key))
-    if n <= TOP_K_ROWS:
-        return drawn.orderBy("_u", key).limit(n).drop("_u")
-    ranked = dense_number(drawn, ["_u", key], name="_pick")
-    return ranked.where(F.col("_pick") <= n).drop("_u", "_pick")
+    drawn = df.withColumn("_u", uniform(seed, tag, key)).withColumn("_slice", F.floor(F.col("_u") * SLICES))
+    cut, left = SLICES, n
+    for part in drawn.groupBy("_slice").count().orderBy("_slice").collect():  # at most SLICES rows
+        if part["count"] > left:
+            cut = part["_slice"]
+            break
+        left -= part["count"]
+    place = F.row_number().over(Window.partitionBy("_slice").orderBy("_u", key))
+    last = drawn.where(F.col("_slice") == cut).withColumn("_place", place).where(F.col("_place") <= left)
+    return drawn.where(F.col("_slice") < cut).unionByName(last.drop("_place")).drop("_u", "_slice")
 
 
 def numbered_keys(keys: DataFrame, key: str, slot: str = "_slot") -> DataFrame:

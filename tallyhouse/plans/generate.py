@@ -2,7 +2,8 @@
 
 Two generation profiles, named SQL and Python, fix the ranges of every
 field. Ids are allocated above the current highest id before anything
-is written; orders are appended first and their lines after them.
+is written; orders are appended first and their lines after them. Each batch is
+also kept in a folder of its own, so the tables appended to may hold any rows.
 """
 
 from __future__ import annotations
@@ -35,13 +36,13 @@ class Profile:
     discount_steps: tuple[int, int]
     discount_unit: str
     items: str  # "sql": 1 to 11 lines; "py": nested uniform count, possibly none
-    max_items: int = 100
+    max_items: int | None = None  # most lines per order that the drawn count may reach; None for no bound
 
 
 # SQL profile: ship after 0 to 64 days, 1 to 200 pieces, 0.00 to 150.00, discount 0.00 to 0.20.
 SQL_PROFILE = Profile((0, 64), (1, 200), (0, 15000), "0.01", (0, 20), "0.01", "sql")
 # Python profile: ship after 1 to 100 days, 1 to 100 pieces, 100.0 to 1000.0 by 0.1, discount 0.00 to 0.19.
-PY_PROFILE = Profile((1, 100), (1, 100), (1000, 10000), "0.1", (0, 19), "0.01", "py")
+PY_PROFILE = Profile((1, 100), (1, 100), (1000, 10000), "0.1", (0, 19), "0.01", "py", max_items=100)
 
 
 def generate_orders(customers: DataFrame, n: int, seed: int, clock, base_id: int, profile: Profile) -> DataFrame:
@@ -66,7 +67,7 @@ def line_counts(orders: DataFrame, products_count: int, seed: int, profile: Prof
         r = (F.round(uniform(seed, "lines", "id") * 10) + 1).cast("long")
         wanted = F.least(r, F.lit(products_count))
     else:
-        cap = min(products_count, profile.max_items)
+        cap = products_count if profile.max_items is None else min(products_count, profile.max_items)
         if cap <= 0:
             wanted = F.lit(0).cast("long")
         else:
@@ -99,12 +100,16 @@ def generate_items(orders: DataFrame, products: DataFrame, seed: int, clock, pro
 
 
 def append_orders_and_items(orders: DataFrame, make_items, orders_path: str, items_path: str) -> tuple[DataFrame, DataFrame]:
-    """Append orders, then their lines built from the written orders; return both as written."""
+    """Append orders, then lines made for these orders only; return both as written, without rows from before."""
     spark = orders.sparkSession
-    orders.write.mode("append").parquet(orders_path)
-    written = spark.read.schema(schemas.ORDERS).parquet(orders_path)
-    make_items(written).write.mode("append").parquet(items_path)
-    return written, spark.read.schema(schemas.ORDER_ITEMS).parquet(items_path)
+    batch = work_dir(spark, "order-batch")
+    orders.write.parquet(f"{batch}/orders")
+    written = spark.read.schema(schemas.ORDERS).parquet(f"{batch}/orders")
+    make_items(written).write.parquet(f"{batch}/order_items")
+    lines = spark.read.schema(schemas.ORDER_ITEMS).parquet(f"{batch}/order_items")
+    written.write.mode("append").parquet(orders_path)
+    lines.write.mode("append").parquet(items_path)
+    return written, lines
 
 
 def insert_parent_child(parents: DataFrame, children: DataFrame, base_id: int, parents_path: str,
@@ -112,18 +117,20 @@ def insert_parent_child(parents: DataFrame, children: DataFrame, base_id: int, p
     """Copy parents under new ids ``base_id + rank of old id``, then their children carrying the new ids.
 
     Children keep their multiplicity; parents without children add none.
-    Returns the written children with ``order_id`` (new) and ``old_order_id``.
+    Returns the children of this copy with ``order_id`` (new) and ``old_order_id``.
     """
     spark = parents.sparkSession
-    renumbered = dense_number(parents, ["id"], name="_new_id", start=base_id)
-    renumbered.select(F.col("_new_id").alias("id"), F.col("id").alias("old_id"),
-                      *[c for c in parents.columns if c != "id"]).write.mode("append").parquet(parents_path)
-    mapping = spark.read.parquet(parents_path).select(F.col("id").alias("_new"), F.col("old_id"))
-    moved = children.join(mapping, children["order_id"] == mapping["old_id"]).select(
-        F.col("_new").alias("order_id"), F.col("order_id").alias("old_order_id"),
+    batch = work_dir(spark, "copied-batch")
+    dense_number(parents, ["id"], name="_new_id", start=base_id).write.parquet(f"{batch}/parents")
+    copied = spark.read.parquet(f"{batch}/parents")
+    moved = children.join(copied.select("_new_id", F.col("id").alias("_old")), F.col("order_id") == F.col("_old")).select(
+        F.col("_new_id").alias("order_id"), F.col("order_id").alias("old_order_id"),
         *[c for c in children.columns if c != "order_id"])
-    moved.write.mode("append").parquet(children_path)
-    return spark.read.parquet(children_path)
+    moved.write.parquet(f"{batch}/children")
+    written = spark.read.parquet(f"{batch}/children")
+    copied.withColumn("id", F.col("_new_id")).select(*parents.columns).write.mode("append").parquet(parents_path)
+    written.select(*children.columns).write.mode("append").parquet(children_path)
+    return written
 
 
 # Example runs.
@@ -137,12 +144,20 @@ def _src(spark, source_dir, table):
     return read_source(spark, table_path(source_dir, table), schemas.SOURCE_SCHEMAS[table], table)
 
 
+def _shop_copy(spark: SparkSession, source_dir: str) -> str:
+    """A folder with the shop's orders and order lines as tables that can be appended to."""
+    root = work_dir(spark, "shop")
+    _src(spark, source_dir, "shop_orders").write.parquet(f"{root}/orders")
+    _src(spark, source_dir, "shop_order_items").write.parquet(f"{root}/order_items")
+    return root
+
+
 def _generate(spark: SparkSession, source_dir: str, profile: Profile, seed: int):
     customers = _src(spark, source_dir, "shop_customers")
     products = _src(spark, source_dir, "shop_products")
     base = max_key_value(_src(spark, source_dir, "shop_orders"), "id")
     orders = generate_orders(customers, GENERATE_ORDERS, seed, GENERATE_CLOCK, base, profile)
-    root = work_dir(spark, "generated")
+    root = _shop_copy(spark, source_dir)
     return append_orders_and_items(
         orders, lambda written: generate_items(written, products, seed, GENERATE_CLOCK, profile),
         f"{root}/orders", f"{root}/order_items")
@@ -177,6 +192,6 @@ def copied_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     base = max_key_value(orders, "id")
     parents = orders.where(F.col("order_date") == F.lit(as_date(PARENT_DAY)))
     lines = _src(spark, source_dir, "shop_order_items")
-    root = work_dir(spark, "copied")
+    root = _shop_copy(spark, source_dir)
     written = insert_parent_child(parents, lines, base, f"{root}/orders", f"{root}/order_items")
     return written.select("order_id", "old_order_id", "product_id", "quantity", "price", "currency_id", "discount")

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tallyhouse import schemas
 from tallyhouse.functions.clock import load_clock
@@ -24,6 +25,8 @@ from tallyhouse.sources.snapshots import append_log, read_log
 from tallyhouse.sources.tables import read_source, table_path
 
 RELEASED_COLUMNS = ["id", "name", "category", "sub_category", "created_dt", "last_update", "row_key"]
+# Written picks, and whether their products and flags are in place.
+RUNS = schemas.struct(("path", schemas.STRING), ("done", BooleanType()))
 
 
 def pending(catalogue: DataFrame) -> DataFrame:
@@ -80,20 +83,27 @@ class CatalogueFile:
 def release_products(catalogue: CatalogueFile, products_path: str, n: int, seed: int, clock) -> DataFrame:
     """Release ``n`` random pending rows: append them as products, then publish the flagged catalogue.
 
-    The picks are first written to a folder of their own, so the products
-    append and the catalogue flags are both derived from that one written pick.
-    Returns the released products as written.
+    The picks are written first and recorded as an open run, so the products
+    append and the catalogue flags both come from that one written pick. After
+    a stop, the next call finishes the open run instead of picking again, and
+    appends only those picks that are not products yet. Returns the released
+    products as written.
     """
     spark = catalogue.spark
-    current = catalogue.read()
-    products = spark.read.schema(schemas.PRODUCTS).parquet(products_path)
-    released = pick_release(current, products, n, seed, clock)
-    picks_path = f"{products_path}_releases/run={uuid.uuid4().hex}"
-    released.write.mode("errorifexists").parquet(picks_path)
-    written = spark.read.parquet(picks_path)
-    written.select(*[c for c in RELEASED_COLUMNS if c != "row_key"]).write.mode("append").parquet(products_path)
-    catalogue.publish(mark_released(current, written.select("row_key")))
-    return written
+    runs = f"{products_path}_releases"
+    log = read_log(spark, f"{runs}/_log", RUNS).groupBy("path").agg(F.max("done").alias("done")).where("not done")
+    open_run = log.select("path").first()
+    path = open_run["path"] if open_run else f"{runs}/run={uuid.uuid4().hex}"
+    current, products = catalogue.read(), spark.read.schema(schemas.PRODUCTS).parquet(products_path)
+    if not open_run:
+        pick_release(current, products, n, seed, clock).write.mode("errorifexists").parquet(path)
+        append_log(spark, f"{runs}/_log", [(path, False)], RUNS)
+    picks = spark.read.parquet(path)
+    missing = picks.join(products.select("id"), "id", "left_anti") if open_run else picks
+    missing.select(*[c for c in RELEASED_COLUMNS if c != "row_key"]).write.mode("append").parquet(products_path)
+    catalogue.publish(mark_released(current, picks.select("row_key")))
+    append_log(spark, f"{runs}/_log", [(path, True)], RUNS)
+    return picks
 
 
 # Example runs.

@@ -146,23 +146,20 @@ def completed_days(spark: SparkSession, progress_path: str) -> set:
 
 
 def resume_backfill(source: DataFrame, spec: LoadSpec, first_day, last_day, clock, table: StagingTable,
-                    progress_path: str, run_id: str, chunk_days: int = 7, max_chunks: int | None = None) -> list:
+                    progress_path: str, run_id: str, chunk_days: int = 7) -> list:
     """Backfill ``[first_day, last_day]`` in chunks of days, recording each finished chunk.
 
     Days already recorded in the progress log are kept; every other day is
     rewritten, so a day left half-written by a stopped run is replaced whole.
     A day becomes complete only after its chunk's job has committed, and the
-    log is appended after that. ``max_chunks`` bounds the work of one call, so
-    a long range can be loaded over several runs. Returns the days written.
+    log is appended after that. Returns the days written.
     """
     spark = source.sparkSession
     done = completed_days(spark, progress_path)
     todo = [d for d in days_between(first_day, last_day) if d not in done]
     written = []
     chunks = [todo[i:i + chunk_days] for i in range(0, len(todo), chunk_days)]
-    for n, chunk in enumerate(chunks):
-        if max_chunks is not None and n >= max_chunks:
-            break
+    for chunk in chunks:
         rows = stamp(extract_range(source, spec, chunk[0], chunk[-1]), spec, clock)
         rows = rows.where(F.col("execution_date").isin(chunk))
         table.replace_days(rows, chunk)

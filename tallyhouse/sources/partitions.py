@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from tallyhouse.functions.clock import as_date
+from tallyhouse.sources.tables import NOTHING_THERE
 
 PARTITION = "execution_date"
 
@@ -56,7 +57,9 @@ class StagingTable:
         """All rows; an empty typed table when nothing was written yet."""
         try:
             return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(self.root)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in NOTHING_THERE:
+                raise
             return self.spark.createDataFrame([], self.schema)
 
     def read_day(self, day) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from tallyhouse.schemas import BIGINT, DATE, STRING, TS, struct
+from tallyhouse.sources.tables import NOTHING_THERE
 
 # One row per published state. ``high_key`` and ``newest_day`` summarise the state
 # (highest key, latest run date) for tables that name such columns, so a following
@@ -31,7 +32,9 @@ def read_log(spark: SparkSession, log_path: str, schema: StructType = LOG_SCHEMA
     """A JSON log written by appends, or an empty frame when nothing was logged yet."""
     try:
         return spark.read.schema(schema).json(log_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_THERE:
+            raise
         return spark.createDataFrame([], schema)
 
 

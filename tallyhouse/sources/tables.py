@@ -11,6 +11,10 @@ class SchemaMismatch(ValueError):
     """A source table lacks a declared column or has it with another type."""
 
 
+# Errors of reading a folder that was never written.
+NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 

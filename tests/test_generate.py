@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tallyhouse import schemas
 from tallyhouse.plans import generate
 from tests.conftest import data_dir
 
@@ -44,3 +45,35 @@ def test_py_profile_lines(spark):
     assert r[4] <= Decimal("0.19")
     steps = lines.where((F.col("price") * 10) != F.floor(F.col("price") * 10)).count()
     assert steps == 0
+
+
+def test_two_batches_into_the_same_tables(spark, tmp_path):
+    folder, orders_path, items_path = data_dir("sf0.001"), str(tmp_path / "orders"), str(tmp_path / "items")
+    customers, products = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("shop_customers", "shop_products"))
+    for base in (0, 10):
+        orders = generate.generate_orders(customers, 10, base, "2024-05-01 10:00:00", base, generate.SQL_PROFILE)
+        new, lines = generate.append_orders_and_items(
+            orders, lambda written: generate.generate_items(written, products, 1, "2024-05-01 10:00:00", generate.SQL_PROFILE),
+            orders_path, items_path)
+        assert sorted(r.id for r in new.collect()) == list(range(base + 1, base + 11))
+        assert {r.order_id for r in lines.collect()} == set(range(base + 1, base + 11))
+    items = spark.read.parquet(items_path)
+    assert spark.read.parquet(orders_path).count() == 20
+    assert items.count() == items.select("order_id", "product_id").distinct().count()
+
+
+def test_children_are_copied_once_per_copy(spark, tmp_path):
+    parents = spark.createDataFrame([(1, "a"), (2, "b")], "id long, note string")
+    children = spark.createDataFrame([(1, 7), (1, 7), (2, 8), (3, 9)], "order_id long, product_id long")
+    paths = str(tmp_path / "parents"), str(tmp_path / "children")
+    for base in (10, 12):
+        got = generate.insert_parent_child(parents, children, base, *paths)
+        assert sorted((r.order_id, r.old_order_id) for r in got.collect()) == [(base + 1, 1), (base + 1, 1), (base + 2, 2)]
+    assert spark.read.parquet(paths[1]).count() == 6
+
+
+def test_py_profile_orders(spark):
+    folder = data_dir("sf0.001")
+    days = F.datediff("ship_date", "order_date")
+    r = generate.py_profile_orders(spark, folder).agg(F.count("*"), F.countDistinct("id"), F.min(days), F.max(days)).first()
+    assert tuple(r) == (10000, 10000, 1, 100)

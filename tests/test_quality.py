@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse import schemas
@@ -49,3 +50,22 @@ def test_split_reports_counts(spark, tmp_path):
         StructType(schemas.ORDER_ITEMS.fields + [StructField("reason", StringType())]))
     assert split_order_items(checked, str(tmp_path / "split")) == {"clean": 1, "quarantined": 2}
     assert spark.read.parquet(str(tmp_path / "split")).where("outcome = 'quarantine'").count() == 2
+
+
+def test_hot_keys_can_be_split(spark):
+    """With every broadcast off, the joins on products and customers are marked as skewed."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        orders = spark.range(60_000).select("id", F.when(F.col("id") % 10 < 8, 1).otherwise(F.col("id")).alias("customer_id")).repartition(8)
+        result = quality.orphan_orders(orders, spark.range(0, 60_000, 2))
+        assert result.count() == 60_000 * 8 // 10 + 6_000
+        executed = result.repartition(1)
+        executed.collect()
+        assert "skew=true" in executed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

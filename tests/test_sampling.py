@@ -31,18 +31,11 @@ def test_sample_n_exact_distinct_and_partition_free(spark):
     assert {r.id for r in sample_n(df, 50, 43, "id").collect()} != first
 
 
-def test_sample_n_large_uses_the_same_order(spark):
-    import tallyhouse.operators.sampling as sampling
-
-    df = keys(spark, 300)
-    small = {r.id for r in sample_n(df, 120, 5, "id").collect()}
-    old = sampling.TOP_K_ROWS
-    sampling.TOP_K_ROWS = 10
-    try:
-        large = {r.id for r in sample_n(df, 120, 5, "id").collect()}
-    finally:
-        sampling.TOP_K_ROWS = old
-    assert small == large
+def test_sample_n_takes_the_lowest_draws(spark):
+    df = keys(spark, 20_000)
+    order = [r.id for r in df.select("id", uniform(5, "pick", "id").alias("u")).orderBy("u", "id").collect()]
+    for n in (0, 1, 100, 1000, 1001):
+        assert {r.id for r in sample_n(df, n, 5, "id").collect()} == set(order[:n])
 
 
 def test_assign_random_key_uniform_and_existing(spark):

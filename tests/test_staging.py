@@ -78,8 +78,8 @@ def test_resume_rewrites_only_unfinished_days(spark, tmp_path):
     src = staging.read_spec_source(spark, data_dir("sf0.001"), spec)
     table = StagingTable(spark, str(tmp_path / "stg"), staging.staged_schema(spec))
     progress = str(tmp_path / "progress")
-    first = staging.resume_backfill(src, spec, "2024-03-01", "2024-03-10", "2024-05-01 01:00:00", table, progress,
-                                    "a", chunk_days=3, max_chunks=1)
+    first = staging.resume_backfill(src, spec, "2024-03-01", "2024-03-03", "2024-05-01 01:00:00", table, progress,
+                                    "a", chunk_days=3)
     assert len(first) == 3
     table.replace_day("2024-03-04", table.read_day("2024-03-01").limit(1))
     rest = staging.resume_backfill(src, spec, "2024-03-01", "2024-03-10", "2024-05-01 01:00:00", table, progress,
