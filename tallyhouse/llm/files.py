@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 
 def this_part() -> int:
@@ -38,3 +39,8 @@ def opened(path: str) -> Iterator:
     system, place = fs.FileSystem.from_uri(path)
     with system.open_input_file(place) as file:
         yield file
+
+
+def one_task_each(files: DataFrame, name: str) -> DataFrame:
+    """Deal out a list of files over as many tasks; by its size alone, Spark would read the whole list in one."""
+    return files.repartition(max(1, files.count()), name)

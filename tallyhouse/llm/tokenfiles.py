@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.files import new_file, opened, this_part, written
+from tallyhouse.llm.files import new_file, one_task_each, opened, this_part, written
 from tallyhouse.llm.tables import arrow_batch, slices, stored, texts_of
 from tallyhouse.llm.tokens import encoder
 from tallyhouse.session import work_dir
@@ -156,7 +156,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                                           start=row["start"] + stops[first:last] - sizes, n_tokens=sizes, ids_crc32=crc)
                         first = last
 
-    return files.repartition("part").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return one_task_each(files, "part").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_round_trip(spark: SparkSession, docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:

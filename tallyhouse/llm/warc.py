@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.files import new_file, opened, written
+from tallyhouse.llm.files import new_file, one_task_each, opened, written
 from tallyhouse.llm.tables import arrow_batch, slices, stored
 from tallyhouse.session import work_dir
 
@@ -170,7 +170,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                         yield pa.RecordBatch.from_pylist(rows, schema)
 
     declared = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string"
-    return archives.select("path").repartition("path").mapInArrow(read, declared + ", payload binary" * payloads)
+    return one_task_each(archives.select("path"), "path").mapInArrow(read, declared + ", payload binary" * payloads)
 
 
 def archive_round_trip(spark: SparkSession, pages: DataFrame) -> DataFrame:
