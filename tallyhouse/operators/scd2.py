@@ -78,19 +78,6 @@ def build_dimension(staged: DataFrame, clock=None) -> DataFrame:
             .select(*DIMENSION_COLUMNS))
 
 
-def expand_fanout(dimension: DataFrame) -> DataFrame:
-    """Repeat versions as a fan-out load does: the k-th version of an id appears max(1, 2^(k-2)) times."""
-    nth = Window.partitionBy("id").orderBy("execution_date")
-    ranked = dimension.withColumn("_k", F.row_number().over(nth))
-    copies = F.greatest(F.lit(1), F.pow(F.lit(2), F.col("_k") - 2).cast("long"))
-    return ranked.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies))).drop("_k", "_copy")
-
-
-def newest_day(dimension: DataFrame):
-    """The latest run date applied to the dimension, or None for an empty one."""
-    return dimension.agg(F.max("execution_date")).first()[0]
-
-
 def apply_day(dimension: DataFrame, staged: DataFrame, run_date, clock=None, fanout: bool = False,
               summary: tuple | None = None) -> DataFrame:
     """Apply the staged rows of ``run_date`` to ``dimension`` and return the new dimension.

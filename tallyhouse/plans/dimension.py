@@ -29,8 +29,8 @@ class IntegrityError(ValueError):
     """The dimension breaks a structural type-2 rule."""
 
 
-# Problems that make a dimension unusable; range problems are reported, not fatal,
-# because late-staged changes legitimately produce inverted ranges.
+# Problems that make a dimension unusable. Range problems only flag the snapshot in its
+# log, because late-staged changes legitimately produce inverted ranges.
 FATAL_PROBLEMS = ("several_open", "no_open", "several_sk")
 
 
@@ -53,14 +53,14 @@ class ProductDimension:
         """Replace the dimension by the one-pass build of all ``staged`` days."""
         built = scd2.build_dimension(staged, clock)
         last = staged.agg(F.max("execution_date")).first()[0]
-        return self.table.publish(built, run_date=last, validate=assert_integrity if check else None)
+        return self.table.publish(built, run_date=last, validate=checked_problems if check else None)
 
     def load_day(self, staged: DataFrame, run_date, clock, fanout: bool = False, check: bool = False) -> DataFrame:
         """Apply one run date of ``staged`` to the published dimension and publish the result."""
         entry = self.table.latest()
         summary = (entry["newest_day"], entry["high_key"]) if entry is not None else (None, 0)
         updated = scd2.apply_day(self.read(), staged, run_date, clock, fanout=fanout, summary=summary)
-        return self.table.publish(updated, run_date=as_date(run_date), validate=assert_integrity if check else None)
+        return self.table.publish(updated, run_date=as_date(run_date), validate=checked_problems if check else None)
 
     def replay(self, staged: DataFrame, clock, days: list | None = None) -> DataFrame:
         """Apply every run date of ``staged`` in order, one load per day, resuming after the last applied day."""
@@ -75,11 +75,13 @@ class ProductDimension:
         return self.read()
 
 
-def assert_integrity(dimension: DataFrame) -> None:
-    """Fail when an id has several open versions, none, or several surrogate keys."""
-    bad = scd2.integrity_problems(dimension).where(F.col("problem").isin(*FATAL_PROBLEMS)).limit(5).collect()
-    if bad:
-        raise IntegrityError("dimension breaks type-2 rules: " + ", ".join(f"{r.id}:{r.problem}" for r in bad))
+def checked_problems(dimension: DataFrame) -> dict[str, int]:
+    """Number of products per type-2 problem; fails when an id has several open versions, none, or several keys."""
+    counts = {r["problem"]: r["count"] for r in scd2.integrity_problems(dimension).groupBy("problem").count().collect()}
+    fatal = {name: counts[name] for name in FATAL_PROBLEMS if name in counts}
+    if fatal:
+        raise IntegrityError(f"dimension breaks type-2 rules, products by problem: {fatal}")
+    return counts
 
 
 def read_staged_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,19 +175,22 @@ def products_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dimension_problems(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Products whose history breaks a type-2 rule, one row per problem."""
-    return scd2.integrity_problems(one_pass_dimension(spark, source_dir))
+    """Products whose history breaks a type-2 rule, one row per problem; the published snapshot is flagged with their counts."""
+    published = _dimension(spark).rebuild(read_staged_products(spark, source_dir), DIMENSION_CLOCK, check=True)
+    return scd2.integrity_problems(published)
 
 
 def dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of dimension rows, all versions."""
-    return one_pass_dimension(spark, source_dir).agg(F.count(F.lit(1)).cast("long").alias("dimension_rows"))
+    versions = read_staged_products(spark, source_dir).select("id", "execution_date").distinct()
+    return versions.agg(F.count(F.lit(1)).alias("dimension_rows"))
 
 
 def closed_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dimension before the run date with open versions of the day's staged ids closed."""
     staged = read_staged_products(spark, source_dir)
-    before = scd2.build_dimension(_before(staged, EXAMPLE_DAY), DIMENSION_CLOCK)
+    before = scd2.version_rows(scd2.latest_per_id_day(_before(staged, EXAMPLE_DAY).select(
+        "id", *scd2.ATTRIBUTES, "last_update", "execution_date")))
     return scd2.close_open_versions(before, staged, EXAMPLE_DAY).select("id", "valid_from", "valid_to", "execution_date")
 
 

@@ -101,25 +101,20 @@ def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_line_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines joined to their order and to the product version valid on the order date.
 
-    The version lookup is a range condition per product. It is solved once per
-    distinct (product, order date) pair, not per line, together with the
-    product's surrogate key; the answer is joined back to the lines on that
-    pair. A best-selling product is spread over its order dates in that join
-    instead of landing in one partition.
+    Each product's versions, one per run date at most, are first gathered into one row and written. The lines then meet
+    that table as it is, so a join on a best-selling product can be split, and pick their version from the array.
     """
-    lines = _src(spark, source_dir, "shop_order_items")
     orders = _src(spark, source_dir, "shop_orders").select(
         F.col("id").alias("order_id"), "customer_id", "order_date")
     dim = scd2.build_dimension(read_staged_products(spark, source_dir), DIMENSION_CLOCK)
-    facts = lines.join(orders, "order_id")
-    pairs = facts.select("product_id", "order_date").distinct()
-    versions = dim.select(F.col("id").alias("product_id"), "sk", "valid_from", "valid_to", "execution_date", "name")
-    valid = F.col("valid_from").isNotNull() & (F.col("valid_from") <= F.col("order_date")) & (
-        F.col("valid_to").isNull() | (F.col("order_date") <= F.col("valid_to")))
-    answers = (pairs.join(versions, "product_id", "left")
-               .groupBy("product_id", "order_date")
-               .agg(F.min("sk").alias("product_sk"),
-                    F.max(F.when(valid, F.struct("execution_date", "name"))).getField("name").alias("product_name")))
-    return (facts.join(answers, ["product_id", "order_date"], "left")
+    path = work_dir(spark, "product-histories")
+    (dim.groupBy(F.col("id").alias("product_id"))
+     .agg(F.min("sk").alias("product_sk"),
+          F.collect_list(F.struct("execution_date", "name", "valid_from", "valid_to")).alias("versions"))
+     .write.parquet(path))
+    valid = F.filter("versions", lambda v: (v["valid_from"] <= F.col("order_date")) & (
+        v["valid_to"].isNull() | (F.col("order_date") <= v["valid_to"])))
+    return (_src(spark, source_dir, "shop_order_items").join(orders, "order_id")
+            .join(spark.read.parquet(path), "product_id", "left")
             .select("order_id", "product_id", "customer_id", "order_date", "quantity", "price", "discount",
-                    "product_sk", "product_name"))
+                    "product_sk", F.array_max(valid)["name"].alias("product_name")))

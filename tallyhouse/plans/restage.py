@@ -2,10 +2,9 @@
 
 A source table keeps only each row's latest state. When a row changes after
 its day was staged, that day still holds the superseded version, and a row
-that arrives after its day's load is missing from it. ``stale_days`` finds,
-per staged day, rows whose source row has since moved out of the day's window
-(changed again, or gone from the source) and source rows of the day's window
-that the day lacks. ``restage`` reruns the load of exactly those days in one job, so the
+that arrives after its day's load is missing from it. ``stale_days`` compares
+each staged day with what its window selects from the source now, and
+``restage`` reruns the load of exactly the days that differ in one job, so the
 staging table again equals what each day's window selects now.
 """
 
@@ -21,49 +20,37 @@ from tallyhouse.sources.partitions import StagingTable
 REPORT_COLUMNS = ["execution_date", "rows_before", "changed_rows", "missing_rows"]
 
 
-def _key(spec: LoadSpec) -> tuple[str, str]:
-    source_key = spec.columns[0][0]
-    return source_key, dict(spec.columns)[source_key]
-
-
 def stale_days(staged: DataFrame, source: DataFrame, spec: LoadSpec, first_day, last_day) -> DataFrame:
     """Per staged day of ``[first_day, last_day]`` with a difference: rows before, changed rows, missing rows.
 
-    Rows are matched on the load's key column. Only days that were staged
-    are checked; days never loaded are not stale but simply not loaded yet.
+    Whole rows are compared by a hash of all columns but the load time, with the number of times each occurs, so the
+    table needs no unique key. Changed rows are staged but no longer selected; missing rows are selected but not staged.
+    Only days that were staged are checked; days never loaded are not stale but simply not loaded yet.
     """
-    source_key, staged_key = _key(spec)
+    columns = [c for c in staged.columns if c not in ("processed_dttm", "execution_date")]
+    types = dict(staged.dtypes)
+    # Hashes skip nulls, so which columns are null is hashed too.
+    row = F.xxhash64(*[F.col(c).cast(types[c]) for c in columns], *[F.col(c).isNull() for c in columns]).alias("_row")
     in_range = F.col("execution_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
-    days = staged.where(in_range)
-    loads = days.groupBy("execution_date").agg(F.count(F.lit(1)).alias("rows_before"))
-    current = source.select(F.col(source_key).alias("_key"), F.col(spec.change_column).alias("_changed"))
-    still_in_day = F.to_date("_changed") == F.col("execution_date")
-    if not spec.include_start:
-        still_in_day = still_in_day & (F.col("_changed") != F.to_date("_changed").cast("timestamp_ntz"))
-    changed = (days.select(F.col(staged_key).alias("_key"), "execution_date")
-               .join(current, "_key", "left")
-               .where(F.col("_changed").isNull() | ~still_in_day)
-               .groupBy("execution_date").agg(F.count(F.lit(1)).alias("changed_rows")))
-    fresh = stamp(extract_range(source, spec, first_day, last_day), spec, None).select(
-        F.col(staged_key).alias("_key"), "execution_date")
-    missing = (fresh.join(loads.select("execution_date"), "execution_date")
-               .join(days.select(F.col(staged_key).alias("_key"), "execution_date"), ["_key", "execution_date"],
-                     "left_anti")
-               .groupBy("execution_date").agg(F.count(F.lit(1)).alias("missing_rows")))
-    report = (loads.join(changed, "execution_date", "left").join(missing, "execution_date", "left")
-              .select("execution_date", F.col("rows_before").cast("long"),
-                      F.coalesce("changed_rows", F.lit(0)).cast("long").alias("changed_rows"),
-                      F.coalesce("missing_rows", F.lit(0)).cast("long").alias("missing_rows")))
-    return report.where((F.col("changed_rows") > 0) | (F.col("missing_rows") > 0))
+    before = staged.where(in_range).select("execution_date", row, F.lit(1).alias("_before"), F.lit(0).alias("_now"))
+    now = stamp(extract_range(source, spec, first_day, last_day), spec, None).select(
+        "execution_date", row, F.lit(0).alias("_before"), F.lit(1).alias("_now"))
+    counted = before.unionByName(now).groupBy("execution_date", "_row").agg(
+        F.sum("_before").alias("_before"), F.sum("_now").alias("_now"))
+    return (counted.groupBy("execution_date")
+            .agg(F.sum("_before").alias("rows_before"),
+                 F.sum(F.greatest(F.col("_before") - F.col("_now"), F.lit(0))).alias("changed_rows"),
+                 F.sum(F.greatest(F.col("_now") - F.col("_before"), F.lit(0))).alias("missing_rows"))
+            .where("rows_before > 0 and changed_rows + missing_rows > 0"))
 
 
 def restage(table: StagingTable, source: DataFrame, spec: LoadSpec, first_day, last_day, clock) -> DataFrame:
     """Find the stale days of the range and rerun their load; report each restaged day with its new row count."""
     spark = source.sparkSession
     report = stale_days(table.read(), source, spec, first_day, last_day)
-    stale = report.select("execution_date").collect()
-    days = sorted(r[0] for r in stale)
-    found = spark.createDataFrame(report.collect(), report.schema)
+    stale = report.collect()
+    days = sorted(r["execution_date"] for r in stale)
+    found = spark.createDataFrame(stale, report.schema)
     if days:
         rows = stamp(extract_range(source, spec, days[0], days[-1]), spec, clock)
         table.replace_days(rows.where(F.col("execution_date").isin(days)), days)

@@ -82,10 +82,6 @@ class LoadSpec:
     change_column: str = "last_update"
     source_tag: str = SOURCE_TAG
 
-    @property
-    def staged_columns(self) -> list[str]:
-        return [target for _, target in self.columns] + [f.name for f in AUDIT.fields]
-
 
 def _same(schema: StructType) -> tuple[tuple[str, str], ...]:
     return tuple((f.name, f.name) for f in schema.fields)

@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 from pyspark.errors import AnalysisException
 
 from tallyhouse.schemas import BIGINT, DATE, STRING, TS, struct
@@ -23,9 +23,11 @@ from tallyhouse.sources.tables import NOTHING_THERE
 
 # One row per published state. ``high_key`` and ``newest_day`` summarise the state
 # (highest key, latest run date) for tables that name such columns, so a following
-# load need not scan the state for them.
+# load need not scan the state for them. ``problems`` counts what a check of the state
+# found, by kind: empty for a clean state, null for one that was not checked.
 LOG_SCHEMA = struct(("version", BIGINT), ("path", STRING), ("run_date", DATE), ("batch_id", BIGINT), ("rows", BIGINT),
-                    ("committed_at", TS), ("high_key", BIGINT), ("newest_day", DATE))
+                    ("committed_at", TS), ("high_key", BIGINT), ("newest_day", DATE),
+                    ("problems", MapType(STRING, BIGINT)))
 
 
 def read_log(spark: SparkSession, log_path: str, schema: StructType = LOG_SCHEMA) -> DataFrame:
@@ -90,7 +92,8 @@ class SnapshotTable:
 
         ``validate``, if given, is called with the written state before it is
         published; if it raises, the log is not touched and readers keep the
-        previous state.
+        previous state. The counts of problems that it returns are logged
+        with the state.
         """
         entry = self.latest()
         version = 1 if entry is None else entry["version"] + 1
@@ -105,11 +108,11 @@ class SnapshotTable:
         count = int(observed.get("rows") or 0)
         high_key, newest = observed.get("high_key"), observed.get("newest_day")
         written = self.spark.read.schema(self.schema).parquet(path)
-        if validate is not None:
-            validate(written)
+        problems = validate(written) if validate is not None else None
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        append_log(self.spark, self.log_path, [(version, path, run_date, batch_id, count, now, high_key, newest)])
+        append_log(self.spark, self.log_path, [(version, path, run_date, batch_id, count, now, high_key, newest, problems)])
         self._latest = {"version": version, "path": path, "run_date": run_date, "batch_id": batch_id,
-                        "rows": count, "committed_at": now, "high_key": high_key, "newest_day": newest}
+                        "rows": count, "committed_at": now, "high_key": high_key, "newest_day": newest,
+                        "problems": problems}
         self._read_log = True
         return written
