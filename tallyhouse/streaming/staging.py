@@ -41,13 +41,19 @@ def staged_stream(stream: DataFrame, spec: LoadSpec) -> DataFrame:
 
 
 def start_staging(spark: SparkSession, source: str, spec: LoadSpec, target: str, checkpoint: str,
-                  available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-    """Start the staging stream from ``source`` (a folder or glob of Parquet files) into ``target``."""
+                  available_now: bool = True, files_per_batch: int | None = None,
+                  files_per_day: int = 4) -> StreamingQuery:
+    """Start the staging stream from ``source`` (a folder or glob of Parquet files) into ``target``.
+
+    Each micro-batch writes at most ``files_per_day`` files for a day: rows are dealt out by day and a hash, so a day
+    with most of the rows is still written by that many tasks.
+    """
     reader = spark.readStream.schema(spec.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = staged_stream(reader.parquet(source), spec)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
+    slot = F.pmod(F.xxhash64(*[target for _, target in spec.columns]), F.lit(files_per_day))
+    writer = (rows.repartition("execution_date", slot).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).partitionBy("execution_date"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(target)

@@ -35,6 +35,15 @@ def test_staging_stream_restart(spark, tmp_path):
     assert_same_bag(got.collect(), batch.read().drop("processed_dttm").collect())
 
 
+def test_a_batch_writes_few_files_per_day(spark, tmp_path):
+    spec = schemas.STAGE_ORDERS
+    incoming, target = str(tmp_path / "incoming"), str(tmp_path / "table")
+    split_into_files(read_spec_source(spark, data_dir("sf0.001"), spec), incoming, "id", 6)
+    start_staging(spark, incoming, spec, target, str(tmp_path / "checkpoint"), files_per_day=2).awaitTermination()
+    files = read_staged(spark, target, spec).select("execution_date", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("execution_date").count().agg(F.max("count")).first()[0] <= 2
+
+
 def test_dimension_stream_out_of_order_with_restart(spark, tmp_path):
     staged = read_staged_products(spark, data_dir("sf0.001"))
     incoming = str(tmp_path / "incoming")
