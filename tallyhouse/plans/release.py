@@ -27,6 +27,8 @@ from tallyhouse.sources.tables import read_source, table_path
 RELEASED_COLUMNS = ["id", "name", "category", "sub_category", "created_dt", "last_update", "row_key"]
 # Written picks, and whether their products and flags are in place.
 RUNS = schemas.struct(("path", schemas.STRING), ("done", BooleanType()))
+# Written states of the catalogue file.
+FILES = schemas.struct(("version", schemas.BIGINT), ("path", schemas.STRING))
 
 
 def pending(catalogue: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ class CatalogueFile:
         version = (rows or 0) + 1
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}.csv"
         write_csv(catalogue.select(*[f.name for f in schemas.CATALOGUE.fields]), path)
-        append_log(self.spark, self.log_path, [(version, path, None, None, None, None, None, None)])
+        append_log(self.spark, self.log_path, [(version, path)], FILES)
         return read_csv(self.spark, path, schemas.CATALOGUE)
 
 
