@@ -93,8 +93,9 @@ def apply_day(dimension: DataFrame, staged: DataFrame, run_date, clock=None, fan
 
     Only the ids staged on the day, or loaded on it before, can change. Their
     rows are split off with a semi join on that id set and reworked; all other
-    rows pass through an anti join untouched, so the dimension itself is never
-    shuffled (the id set is broadcast when adaptive execution finds it small).
+    rows pass through an anti join untouched. While the dimension is below the
+    broadcast limit or the id set is found small in time, that needs no shuffle
+    of the dimension; a larger dimension may be shuffled by id.
     """
     day = as_date(run_date)
     if summary is None:
