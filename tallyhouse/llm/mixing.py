@@ -2,15 +2,19 @@
 
 Every source gets a target number of words. A source whose target is above its size gives each document the same
 number of whole copies, which are certain, and the rest of the target is a sample without replacement: documents are
-ranked by the odds of a random draw divided by the odds of their inclusion, and the lowest ranks are taken until the
-target is met. Draws are hashes of the document, so a rerun or a retried task takes the same documents.
+ranked by the odds of a random draw divided by the odds of their inclusion, and taken from the lowest rank on. One that
+is larger than what is left of the target is passed over, and the next ones are tried. Draws are hashes of the document,
+so a rerun or a retried task takes the same documents.
 
-No source is sorted as a whole. Words are summed per source and slice of the draw, the slice that holds the cut is
-found from those sums, and only its rows are ordered. All steps are DataFrame operations.
+No source is sorted as a whole. Words are summed per source and slice of the draw, the slice that holds the first
+document too large is found from those sums, and only its rows are ordered. The same is then done behind that document
+with those that still fit, until none does. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +52,29 @@ def _draw(seed: str, *columns: Column) -> Column:
     return (bits.cast("double") + F.lit(0.5)) / F.lit(float(2**52))
 
 
+def _down_to_misfit(ahead: DataFrame) -> DataFrame:
+    """Per source, how far its draws in ``ahead`` can be taken in order until one is larger than what is left.
+
+    ``ahead`` has position, _u, size, and per source _after and _gap, the words to take. Adds _cut, the last draw
+    taken, _left, the words still missing, and _misfit, the draw that was too large, or null if all were taken.
+    """
+    ahead = ahead.withColumn("_slice", F.floor(F.col("_u") * SLICES))
+    words = ahead.groupBy("position", "_slice").agg(F.sum("size").alias("_words"), F.first("_after").alias("_after"), F.first("_gap").alias("_gap"))
+    upto = F.sum("_words").over(Window.partitionBy("position").orderBy("_slice"))
+    full = F.when(F.col("_upto") > F.col("_gap"), F.struct("_slice", (F.col("_upto") - F.col("_words")).alias("before")))
+    sources = stored(words.withColumn("_upto", upto).groupBy("position")
+                     .agg(F.first("_after").alias("_after"), F.first("_gap").alias("_gap"), F.sum("_words").alias("_all"), F.min(full).alias("_full"))
+                     .select("position", "_after", "_gap", "_all", F.col("_full._slice").alias("_slice"), F.col("_full.before").alias("_before")), "mix-slices")
+    inside = ahead.select("position", "_slice", "_u", "size").join(sources.select("position", "_slice", "_before", "_gap"), ["position", "_slice"])
+    running = F.col("_before") + F.sum("size").over(Window.partitionBy("position", "_slice").orderBy("_u"))
+    fits = F.col("_upto") <= F.col("_gap")
+    ends = (inside.withColumn("_upto", running).groupBy("position")
+            .agg(F.max(F.when(fits, F.struct("_upto", "_u"))).alias("_last"), F.min(F.when(~fits, F.col("_u"))).alias("_misfit")))
+    return sources.join(ends, "position", "left").select(
+        "position", "_after", "_gap", F.coalesce("_last._u", F.col("_slice") / F.lit(float(SLICES)), F.lit(1.0)).alias("_cut"),
+        (F.col("_gap") - F.coalesce("_last._upto", "_before", "_all")).alias("_left"), "_misfit")
+
+
 def copies_per_document(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: float = MOST_COPIES,
                         seed: str = "mix") -> DataFrame:
     """``docs`` with size, source_size, target, copies and taken: how often the mix takes each document.
@@ -56,47 +83,41 @@ def copies_per_document(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, m
     replaced. Null and empty texts have size 0 and no effect on the words taken. Rows that agree in doc_id and text
     share one draw and are taken together. An empty table gives an empty result.
 
-    After the cut, one more document closes the remaining gap of its source if its size fits better than nothing.
+    When no document fits any more, one that is too large is added if that brings its source nearer to the target. So a
+    source misses its target by at most half of the smallest document that it could still take.
     """
     drawn = docs.select(F.struct(*docs.columns).alias("_row"), "source", word_count(F.col("text")).alias("size"),
                         _draw(seed, F.col("doc_id"), F.col("text")).alias("_u"))
-    narrow = stored(drawn.select("source", "size", "_u"), "mix-sizes")
+    narrow = stored(drawn.groupBy("source", "_u").agg(F.sum("size").alias("size")), "mix-sizes")
     sources = source_targets(narrow.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_copies)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     sources = stored(sources.withColumn("_whole", F.floor(rate + F.lit(1e-9)))
-                     .withColumn("_part", F.greatest(rate - F.col("_whole"), F.lit(0.0)))
-                     .withColumn("_rest", F.col("_part") * F.col("source_size")), "mix-sources")
-
-    def with_source(rows: DataFrame, *columns: str) -> DataFrame:
-        right = sources.select(F.col("source").alias("_source"), *columns)
-        return rows.join(right, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-
-    # Odds of the draw by odds of inclusion; the slice follows the draw, which has the same order within a source.
-    odds = (F.col("_u") / (1 - F.col("_u"))) * ((1 - F.col("_part")) / F.col("_part"))
-    part = with_source(narrow, "position", "_part", "_rest").where("_part > 0 and size > 0")
-    part = part.withColumn("_rank", odds).withColumn("_slice", F.floor(F.col("_u") * SLICES))
-    words = part.groupBy("position", "_slice").agg(F.sum("size").alias("_words"), F.first("_rest").alias("_rest"))
-    upto = F.sum("_words").over(Window.partitionBy("position").orderBy("_slice"))
-    cut_slice = (words.withColumn("_before", upto - F.col("_words"))
-                 .where((F.col("_before") <= F.col("_rest")) & (F.col("_before") + F.col("_words") > F.col("_rest")))
-                 .select("position", "_slice", "_before"))
-    inside = part.join(cut_slice, ["position", "_slice"])
-    running = F.col("_before") + F.sum("size").over(Window.partitionBy("position", "_slice").orderBy("_rank"))
-    last = (inside.withColumn("_upto", running).groupBy("position")
-            .agg(F.max(F.when(F.col("_upto") <= F.col("_rest"), F.struct("_upto", "_u"))).alias("_last"),
-                 F.first("_before").alias("_before"), F.first("_slice").alias("_slice"), F.first("_rest").alias("_rest")))
-    cuts = stored(last.select(
-        "position", F.coalesce("_last._u", F.col("_slice") / F.lit(float(SLICES))).alias("_cut"),
-        (F.col("_rest") - F.coalesce(F.col("_last._upto").cast("double"), F.col("_before").cast("double"))).alias("_gap")),
-        "mix-cuts")
-    misfit = F.abs(F.col("size") - F.col("_gap"))
-    closing = (part.select("position", "size", "_u").join(cuts, "position").where((F.col("_u") > F.col("_cut")) & (misfit < F.col("_gap")))
-               .groupBy("position").agg(F.min(F.struct(misfit.alias("misfit"), F.col("_u"))).alias("_best"))
-               .select("position", F.col("_best._u").alias("_closing")))
-    plan = stored(sources.join(cuts, "position", "left").join(closing, "position", "left")
-                  .select(F.col("source").alias("_source"), "source_size", "target", "_whole", "_part", "_cut", "_closing"), "mix-plan")
-    sampled = (F.col("_part") > 0) & F.coalesce((F.col("_u") <= F.col("_cut")) | (F.col("_u") == F.col("_closing")), F.lit(False))
+                     .withColumn("_part", F.greatest(rate - F.col("_whole"), F.lit(0.0))), "mix-sources")
+
+    # Within a source, all odds of inclusion are equal and the ranks have the order of the draws.
+    sampled = sources.where("_part > 0").select(F.col("source").alias("_source"), "position")
+    draws = stored(narrow.where("size > 0").join(sampled, F.col("source").eqNullSafe(F.col("_source")))
+                   .select("position", "_u", "size"), "mix-draws")
+    start = sources.select("position", F.lit(0.0).alias("_after"), (F.col("_part") * F.col("source_size")).alias("_gap"))
+    passes = [stored(_down_to_misfit(draws.join(start, "position")), "mix-cuts")]
+    while not (stopped := passes[-1].where("_misfit is not null and _left >= 1")).isEmpty():
+        behind = stopped.select("position", F.col("_misfit").alias("_after"), F.col("_left").alias("_gap"))
+        ahead = draws.join(behind, "position").where("_u > _after and size <= _gap")
+        passes.append(stored(_down_to_misfit(ahead), "mix-cuts"))
+
+    # All draws up to the first cut are taken; those taken behind it hold fewer words than the first one passed over.
+    every = reduce(DataFrame.unionByName, passes)
+    cuts = stored(every.groupBy("position").agg(F.max(F.when(F.col("_after") == 0, F.col("_cut"))).alias("_cut"), F.min("_left").alias("_left")), "mix-cuts")
+    later = stored(draws.join(every.where("_after > 0").select("position", "_after", "_gap", "_cut"), "position")
+                   .where("_u > _after and _u <= _cut and size <= _gap").select("position", "_u"), "mix-later")
+    closing = (draws.join(cuts, "position").where("_u > _cut and size < 2 * _left").join(later, ["position", "_u"], "left_anti")
+               .groupBy("position").agg(F.min(F.struct("size", "_u")).alias("_best")).select("position", F.col("_best._u").alias("_u")))
+    later = stored(later.union(closing).select(F.col("position").alias("_position"), F.col("_u").alias("_later")), "mix-later")
+    plan = stored(sources.join(cuts, "position", "left")
+                  .select(F.col("source").alias("_source"), "position", "source_size", "target", "_whole", "_cut"), "mix-plan")
+    sampled = (F.col("size") > 0) & (F.coalesce(F.col("_u") <= F.col("_cut"), F.lit(False)) | F.col("_later").isNotNull())
     return (drawn.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
+            .join(later, (F.col("position") == F.col("_position")) & (F.col("_u") == F.col("_later")), "left")
             .withColumn("copies", (F.col("_whole") + sampled.cast("int")).cast("int"))
             .withColumn("taken", F.col("copies") * F.col("size"))
             .select(*[F.col(f"_row.`{c}`") for c in docs.columns if c not in MADE], *MADE))

@@ -155,6 +155,19 @@ def test_mix(docs):
     assert mixing.copies_per_document(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("times", [1, 2])
+def test_mix_meets_targets_beside_a_very_long_document(spark, times):
+    # Made-up texts: one document of each source is far longer than the others; with times = 2 every row is there twice.
+    rows = [(100 * s + i, "w " * (20 + i % 7 if i else 600), f"s{s:02}") for s in range(24) for i in range(60)] * times
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, target = Counter(), {}
+    for r in mixing.copies_per_document(docs, weights=(3, 2, 4)).select("source", "taken", "target").collect():
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    assert len(target) == 24
+    assert all(abs(taken[s] - target[s]) <= times * 26 / 2 for s in target)
+
+
 def test_toxicity(spark):
     # Made-up words: a document is toxic if one of its sentences holds a bad one.
     rng = random.Random(2)
