@@ -1,10 +1,10 @@
-"""Mixing sources to target weights by Pareto order sampling.
+"""Mixing sources to target weights by sampling in random order.
 
 Every source gets a target number of words. A source whose target is above its size gives each document the same
-number of whole copies, which are certain, and the rest of the target is a sample without replacement: documents are
-ranked by the odds of a random draw divided by the odds of their inclusion, and taken from the lowest rank on. One that
-is larger than what is left of the target is passed over, and the next ones are tried. Draws are hashes of the document,
-so a rerun or a retried task takes the same documents.
+number of whole copies, which are certain, and the rest of the target is a sample without replacement: every document
+gets a random draw, and they are taken from the lowest draw on. One that is larger than what is left of the target is
+passed over, and the next ones are tried. Draws are hashes of the document, so a rerun or a retried task takes the same
+documents.
 
 No source is sorted as a whole. Words are summed per source and slice of the draw, the slice that holds the first
 document too large is found from those sums, and only its rows are ordered. The same is then done behind that document
@@ -94,7 +94,6 @@ def copies_per_document(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, m
     sources = stored(sources.withColumn("_whole", F.floor(rate + F.lit(1e-9)))
                      .withColumn("_part", F.greatest(rate - F.col("_whole"), F.lit(0.0))), "mix-sources")
 
-    # Within a source, all odds of inclusion are equal and the ranks have the order of the draws.
     sampled = sources.where("_part > 0").select(F.col("source").alias("_source"), "position")
     draws = stored(narrow.where("size > 0").join(sampled, F.col("source").eqNullSafe(F.col("_source")))
                    .select("position", "_u", "size"), "mix-draws")
