@@ -147,8 +147,8 @@ def _link_rows(table: pa.Table, links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _nodes(docs: DataFrame) -> DataFrame:
-    """doc_id, size of the set, a hash of it as node, and its count vector."""
-    schema = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("node", pa.int64()), ("vector", pa.binary())])
+    """doc_id, a hash of the text, size of the set, a hash of it as node, and its count vector."""
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("size", pa.int64()), ("node", pa.int64()), ("vector", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,9 +156,9 @@ def _nodes(docs: DataFrame) -> DataFrame:
                 found, _, size, node = shingles(part.column(1))
                 ends = np.cumsum(size)
                 vectors = [count_vector(found[b - n:b]) if n else b"" for b, n in zip(ends, size)]
-                yield arrow_batch(schema, doc_id=part.column(0), size=size, node=node, vector=vectors)
+                yield arrow_batch(schema, doc_id=part.column(0), text_hash=part.column(2), size=size, node=node, vector=vectors)
 
-    return docs.mapInArrow(read, "doc_id long, size long, node long, vector binary")
+    return docs.select("doc_id", "text", F.xxhash64("text")).mapInArrow(read, "doc_id long, text_hash long, size long, node long, vector binary")
 
 
 def _frequent(docs: DataFrame, buckets: int) -> np.ndarray:
@@ -268,6 +268,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Uses doc_id and text and ignores other columns. Null and empty texts have no shingles and no links. Rows without a
     doc_id have no links either, and a null component. Repeated rows are linked like any equal texts.
     """
+    return _grouped(docs).select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash, size and component_id for every row of ``docs``."""
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with_id = rows.where("doc_id is not null")
     nodes = stored(_nodes(rows), "sets")
@@ -298,7 +303,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             yield _link_rows(table, verified_links(table["size"].to_numpy(), [np.frombuffer(x, np.uint64) for x in table["found"].to_pylist()]))
 
     linked = connected_components(gathered(whole, "tile").mapInArrow(verify, "a long, b long"))
-    return with_components(nodes.select("doc_id", "size", "node"), by_node, linked).select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+    return with_components(nodes.select("doc_id", "text_hash", "size", "node"), by_node, linked)
 
 
 def with_components(rows: DataFrame, by_node: DataFrame, linked: DataFrame) -> DataFrame:
@@ -316,9 +321,11 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
     Rows without links or without a doc_id all stay, except that rows with the same doc_id and text count once.
     """
-    groups_of = similar_documents(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    # Different texts may share a doc_id, and only some of them be near-duplicates.
+    near = _grouped(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(stored(groups_of, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    same = (F.col("doc_id").cast("long") == F.col("_id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_hash"))
+    kept = docs.join(stored(near, "near-duplicates"), same, "left_anti")
     repeated = stored(repeated, "repeated-ids")
     twice = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(twice.select(*docs.columns))

@@ -124,6 +124,13 @@ def test_jaccard_join(docs):
     assert jaccard.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_unique_text_stays_beside_a_near_duplicate_with_its_id(spark):
+    base = " ".join(map(str, range(100)))
+    rows = [(1, base), (2, base + " more"), (2, "a text of its own with other words"), (3, "one more text that stands alone")]
+    kept = jaccard.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert bag(kept) == bag([rows[0], rows[2], rows[3]])
+
+
 def test_very_large_groups_are_split(monkeypatch, spark):
     monkeypatch.setattr(jaccard, "TILE_SHINGLES", 200)
     monkeypatch.setattr(jaccard, "LIST_NODES", 8)
