@@ -2,7 +2,8 @@
 
 In each pass the vectors of a label are put in the order of one long random hash string, so that close vectors tend to
 stand near each other, and every vector is compared with those in a bounded window behind it. Pairs that reach the
-similarity link their vectors; the links of all passes together form groups. Within a group every vector is then
+similarity link their vectors; the links of all passes together form groups. Each task has a stretch of that order, and
+a second step compares the vectors on both sides of every border between stretches. Within a group every vector is then
 compared with all others in blocks, so that its number of links does not depend on the window.
 
 Equal vectors of a label are one node with a number of copies throughout.
@@ -14,6 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +49,61 @@ def _window_links(batches: Iterator[pa.RecordBatch], least: float, window: int)
         kept = table.slice(max(0, run.size - window))
 
 
+def _links_and_ends(batches: Iterator[pa.RecordBatch], least: float, window: int) -> Iterator[pa.RecordBatch]:
+    """Links inside a partition, and after them its first and last ``window`` rows, which have no b."""
+    count, head, tail = 0, [], None
+
+    def watched() -> Iterator[pa.RecordBatch]:
+        nonlocal count, tail
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table.append_column("place", pa.array(np.arange(count, count + batch.num_rows)))
+            if count < window:
+                head.append(table.slice(0, window - count))
+            tail = table if tail is None else pa.concat_tables([tail, table])
+            tail = tail.slice(max(0, tail.num_rows - window))
+            count += batch.num_rows
+            yield batch
+
+    names = ["a", "b", "part", "rows", "place", "run", "vector"]
+    for links in _window_links(watched(), least, window):
+        empty = [pa.nulls(links.num_rows, kind) for kind in (pa.int32(), pa.int64(), pa.int64(), pa.int64(), tail["vector"].type)]
+        yield pa.RecordBatch.from_arrays([*links.columns, *empty], names=names)
+    if count:
+        ends = pa.concat_tables([*head, tail.filter(pa.compute.greater_equal(tail["place"], window))])
+        part = pa.array(np.full(ends.num_rows, TaskContext.get().partitionId(), np.int32))
+        rows = pa.array(np.full(ends.num_rows, count))
+        yield from pa.table([ends["node"], pa.nulls(ends.num_rows, pa.int64()), part, rows, ends["place"], ends["run"], ends["vector"]],
+                            names=names).combine_chunks().to_batches()
+
+
+def _border_links(ends: DataFrame, least: float, window: int) -> DataFrame:
+    """Links between rows at most ``window`` apart in different partitions, from the ends of all partitions."""
+    parts = ends.groupBy("part").agg(F.max("rows").alias("rows")).orderBy("part").toArrow()
+    part, stops = parts["part"].to_numpy(), np.cumsum(parts["rows"].to_numpy())
+    starts, borders = np.concatenate([[0], stops[:-1]]), stops[:-1]
+
+    def near_borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each row once for every border that has it among the ``window`` rows on either side."""
+        for batch in batches:
+            position = starts[np.searchsorted(part, batch.column(1).to_numpy())] + batch.column(2).to_numpy()
+            first = np.searchsorted(borders, position - window, side="right")
+            times = np.searchsorted(borders, position + window, side="right") - first
+            row = np.repeat(np.arange(position.size), times)
+            border = np.arange(row.size) + np.repeat(first - np.cumsum(times) + times, times)
+            taken = batch.take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([pa.array(border), pa.array(position[row]), taken.column(0), taken.column(3), taken.column(4)],
+                                             names=["border", "position", "node", "run", "vector"])
+
+    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in groups(batches, "border"):
+            yield from _window_links(table.sort_by("position").combine_chunks().to_batches(), least, window)
+
+    kind = ends.schema["vector"].dataType.simpleString()
+    rows = ends.select("a", "part", "place", "run", "vector").mapInArrow(near_borders, f"border long, position long, node long, run long, vector {kind}")
+    return gathered(rows, "border").mapInArrow(across, "a long, b long")
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of ``vectors`` (vec_id, embedding, label).
 
@@ -78,7 +136,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, passes: int
     kind = nodes.schema["vector"].dataType.simpleString()
     strings = nodes.select("node", "run", "vector").mapInArrow(hashed, f"node long, run long, key long, vector {kind}")
     ordered = strings.repartitionByRange("run", "key", "node").sortWithinPartitions("run", "key", "node")
-    linked = connected_components(ordered.mapInArrow(lambda batches: _window_links(batches, least, window), "a long, b long"))
+    found = stored(ordered.mapInArrow(lambda batches: _links_and_ends(batches, least, window),
+                                      f"a long, b long, part int, rows long, place long, run long, vector {kind}"), "window-links")
+    links = found.where("b is not null").select("a", "b")
+    linked = connected_components(links.union(_border_links(found.where("b is null"), least, window)))
 
     members = stored(linked.join(nodes, "node").select("node", "component", "copies", "vector"), "linked-vectors")
 

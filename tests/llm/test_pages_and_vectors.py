@@ -62,6 +62,20 @@ def test_near_duplicate_vectors(spark):
     assert Counter(map(tuple, got.collect())) == count
 
 
+@pytest.mark.parametrize("count", [12, 400])
+def test_near_vectors_in_different_partitions_are_linked(spark, count):
+    vectors = np.ones(16) + 0.01 * np.random.default_rng(6).standard_normal((count, 16))
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        got = vectordups.near_duplicate_vectors(table, passes=1).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert {(r.n_links, r.component_id) for r in got} == {(count - 1, 0)}
+
+
 def test_nearest_vectors(spark):
     rows = [r for r in made_vectors() if r[0] != 1]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
