@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bitmap import Bitmap
 from tallyhouse.llm.graph import Clusters, connected_components, gathered, groups, tiles
-from tallyhouse.llm.tables import arrow_batch, slices, stored
+from tallyhouse.llm.tables import arrow_batch, quoted, slices, stored
 from tallyhouse.llm.wordhash import NOT_BLANK, mixed, text_of, utf8, words
 
 WORDS = 5
@@ -35,7 +36,6 @@ BUCKET_BYTES = 64_000_000
 LIST_NODES = 4_096
 TILE_SHINGLES = 2_000_000
 FANOUT = 16
-FILTER_BITS = 1 << 24
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -240,26 +240,20 @@ def _meetings(docs: DataFrame, copies: np.ndarray, frequent: np.ndarray, buckets
 def _sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """doc_id, node, size and shingles of the chosen documents, and of few others.
 
-    The texts stay where they are: a bitmap of fixed size, with one bit per hash of a chosen id, tells each task which
-    texts to read. A full bitmap would only let more documents through.
+    The texts stay where they are: a bitmap of the chosen ids tells each task which texts to read.
     """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    bits = chosen.groupBy(F.floor(place / 32).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits")).toArrow()
-    words = np.zeros(FILTER_BITS // 32, np.int64)
-    words[bits["word"].to_numpy()] = bits["bits"].to_numpy()
-    filled = docs.sparkSession.sparkContext.broadcast(words.astype(np.uint32))
+    marked = Bitmap.of(chosen, "doc_id")
     schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("size", pa.int64()), ("found", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(2).to_numpy()
-            wanted = np.flatnonzero(filled.value[at // 32] >> (at % 32).astype(np.uint32) & 1)
+            wanted = np.flatnonzero(marked.holds(batch.column(2).to_numpy()))
             for part in slices(batch.take(pa.array(wanted)), "text"):
                 found, _, size, node = shingles(part.column(1))
                 ends = np.cumsum(size)
                 yield arrow_batch(schema, doc_id=part.column(0), node=node, size=size, found=[found[b - n:b].tobytes() for b, n in zip(ends, size)])
 
-    return docs.select("doc_id", "text", place.alias("place")).mapInArrow(read, "doc_id long, node long, size long, found binary")
+    return docs.select("doc_id", "text", F.xxhash64("doc_id")).mapInArrow(read, "doc_id long, node long, size long, found binary")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -319,13 +313,25 @@ def with_components(rows: DataFrame, by_node: DataFrame, linked: DataFrame) -> D
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group those with its smallest doc_id, once.
 
-    Rows without links or without a doc_id all stay, except that rows with the same doc_id and text count once.
+    Rows without links or without a doc_id all stay, except that rows with the same doc_id and text count once. Other
+    columns may have any names.
+
+    Most texts never move: a bitmap of the ids that have a near-duplicate to remove, or that occur more than once, lets
+    all other rows pass where they are, and only the rest meets the list of what to remove.
     """
     # Different texts may share a doc_id, and only some of them be near-duplicates.
-    near = _grouped(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    same = (F.col("doc_id").cast("long") == F.col("_id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_hash"))
-    kept = docs.join(stored(near, "near-duplicates"), same, "left_anti")
-    repeated = stored(repeated, "repeated-ids")
-    twice = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(twice.select(*docs.columns))
+    near = stored(_grouped(docs).where("component_id <> doc_id").select("doc_id", "text_hash").distinct(), "near-duplicates")
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null")
+    repeated = stored(ids.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    marked = Bitmap.of(near.select("doc_id").union(repeated), "doc_id")
+    doubtful = F.arrow_udf(lambda keys: pa.array(marked.holds(keys.to_numpy())), "boolean")
+
+    # The row travels as one value, so that its own column names can clash with nothing.
+    rows = docs.select(F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+    rows = rows.withColumn("doubtful", doubtful(F.xxhash64("doc_id")))
+    kept = rows.where("doubtful").join(near, ["doc_id", "text_hash"], "left_anti")
+    if not repeated.isEmpty():
+        twice = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text_hash"])
+        kept = kept.join(repeated, "doc_id", "left_anti").select("row").union(twice.select("row"))
+    return rows.where("not doubtful").select("row").union(kept.select("row")).select("row.*")

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tables import stored, word_count
+from tallyhouse.llm.tables import quoted, stored, word_count
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3.0
@@ -86,7 +86,7 @@ def copies_per_document(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, m
     When no document fits any more, one that is too large is added if that brings its source nearer to the target. So a
     source misses its target by at most half of the smallest document that it could still take.
     """
-    drawn = docs.select(F.struct(*docs.columns).alias("_row"), "source", word_count(F.col("text")).alias("size"),
+    drawn = docs.select(F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("_row"), "source", word_count(F.col("text")).alias("size"),
                         _draw(seed, F.col("doc_id"), F.col("text")).alias("_u"))
     narrow = stored(drawn.groupBy("source", "_u").agg(F.sum("size").alias("size")), "mix-sizes")
     sources = source_targets(narrow.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_copies)
@@ -119,11 +119,11 @@ def copies_per_document(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, m
             .join(later, (F.col("position") == F.col("_position")) & (F.col("_u") == F.col("_later")), "left")
             .withColumn("copies", (F.col("_whole") + sampled.cast("int")).cast("int"))
             .withColumn("taken", F.col("copies") * F.col("size"))
-            .select(*[F.col(f"_row.`{c}`") for c in docs.columns if c not in MADE], *MADE))
+            .select(*[F.col(f"_row.{quoted(c)}") for c in docs.columns if c not in MADE], *MADE))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as many times as it is taken, with the columns of ``docs``."""
-    packed = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"))
+    packed = docs.select("doc_id", "text", "source", F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("row"))
     return (copies_per_document(packed, **options).select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
             .select("row.*"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import counting, jaccard, mixing, nearest, packing, tokenfiles, toxicity, vectordups, warc
+from tallyhouse.llm import counting, jaccard, mixing, nearest, packing, rules, tokenfiles, toxicity, vectordups, warc
 from tallyhouse.llm.tables import table
 from tallyhouse.llm.tokens import tokenizer_path
 
@@ -58,3 +58,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth id."""
     embeddings = table(spark, folder, "embeddings")
     return nearest.nearest_vectors(embeddings, embeddings.where("vec_id % 20 = 0"), count=20)
+
+
+def judged_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements and failed rules of every document, and whether the standard policy keeps it."""
+    noted = rules.ledger(table(spark, folder, "documents"))
+    return noted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "failures",
+                        (~rules.passes(rules.BASE)).alias("base_failed"), rules.passes(rules.STANDARD).alias("kept"))

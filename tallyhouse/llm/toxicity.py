@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.llm.tables import arrow_batch, slices, stored
+from tallyhouse.llm.tables import arrow_batch, quoted, slices, stored
 from tallyhouse.llm.wordhash import LETTERS, text_of, utf8, words
 
 FEATURE_BITS = 20
@@ -157,8 +158,8 @@ def _with_scores(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFram
                 made = [pa.array(-np.expm1(whole)), pa.array(worst, pa.string()), pa.array(worst_score, pa.float64())]
                 yield pa.RecordBatch.from_arrays([*part.columns, *made], names=[*part.schema.names, *MADE])
 
-    declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(score, f"{declared}, score double, worst_sentence string, worst_score double")
+    made = StructType().add("score", "double").add("worst_sentence", "string").add("worst_score", "double")
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, *made.fields]))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
@@ -174,7 +175,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7,
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
     """The rows of ``docs`` with a score below ``threshold``, with all their columns, whatever these are called."""
-    rows = docs.select("doc_id", F.col("text").cast("string"), F.struct(*docs.columns).alias("row"))
+    rows = docs.select("doc_id", F.col("text").cast("string"), F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("row"))
     return _with_scores(rows, labels, per_label).where(F.col("score") < threshold).select("row.*")
 
 
