@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.graph import gathered, groups
@@ -29,9 +29,10 @@ class Bitmap:
         self.shared = shared
 
     @classmethod
-    def of(cls, keys: DataFrame, key: str) -> Bitmap:
+    def of(cls, keys: DataFrame, key: Column) -> Bitmap:
+        """Of all values of ``key``, a 64-bit hash."""
         bits = min(MOST_BITS, max(LEAST_BITS, (BITS_PER_KEY * keys.count()).bit_length()))
-        place = F.xxhash64(key).bitwiseAND(F.lit((1 << bits) - 1))
+        place = key.bitwiseAND(F.lit((1 << bits) - 1))
 
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in groups(batches, "part"):
@@ -47,6 +48,6 @@ class Bitmap:
         return cls(bits, keys.sparkSession.sparkContext.broadcast(filled.ravel()))
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
-        """For each ``xxhash64`` of a key, whether its bit is set; to be called in tasks."""
+        """For each hash, whether its bit is set; to be called in tasks."""
         place = hashes & ((1 << self.bits) - 1)
         return (self.shared.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)

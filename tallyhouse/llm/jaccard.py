@@ -242,7 +242,7 @@ def _sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
     The texts stay where they are: a bitmap of the chosen ids tells each task which texts to read.
     """
-    marked = Bitmap.of(chosen, "doc_id")
+    marked = Bitmap.of(chosen, F.xxhash64("doc_id"))
     schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("size", pa.int64()), ("found", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -323,7 +323,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     near = stored(_grouped(docs).where("component_id <> doc_id").select("doc_id", "text_hash").distinct(), "near-duplicates")
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null")
     repeated = stored(ids.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    marked = Bitmap.of(near.select("doc_id").union(repeated), "doc_id")
+    marked = Bitmap.of(near.select("doc_id").union(repeated), F.xxhash64("doc_id"))
     doubtful = F.arrow_udf(lambda keys: pa.array(marked.holds(keys.to_numpy())), "boolean")
 
     # The row travels as one value, so that its own column names can clash with nothing.

@@ -148,7 +148,8 @@ def audited(docs: DataFrame, presented: str | None = None) -> DataFrame:
     shown = [F.col(f"{presented}.{c}" if presented else c) for c in FIELDS]
     leaves = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), row_digest([F.col(c) for c in FIELDS]).alias("leaf"),
                          row_digest(shown).alias("shown"))
-    placed = stored(dense_number(leaves, ["lang", "doc_id", "leaf", "shown"], name="place"), "manifest-leaves")
+    # Texts are read and hashed once; only digests are sorted.
+    placed = stored(dense_number(stored(leaves, "manifest-digests"), ["lang", "doc_id", "leaf", "shown"], name="place"), "manifest-leaves")
     langs = placed.groupBy("lang").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size"))
     langs = stored(dense_number(langs, ["lang"], name="tree").withColumnRenamed("lang", "own"), "manifest-languages")
     placed = placed.join(langs, F.col("lang").eqNullSafe(F.col("own"))).withColumn("rank", F.col("place") - F.col("first"))

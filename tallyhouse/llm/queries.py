@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import counting, jaccard, mixing, nearest, packing, rules, tokenfiles, toxicity, vectordups, warc
+from tallyhouse.llm import collocations, counting, jaccard, mixing, nearest, packing, rules, tokenfiles, toxicity, vectordups, warc
 from tallyhouse.llm.tables import table
 from tallyhouse.llm.tokens import tokenizer_path
 
@@ -65,3 +65,9 @@ def judged_quality(spark: SparkSession, folder: str) -> DataFrame:
     noted = rules.ledger(table(spark, folder, "documents"))
     return noted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "failures",
                         (~rules.passes(rules.BASE)).alias("base_failed"), rules.passes(rules.STANDARD).alias("kept"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of two or three words of each language."""
+    found = collocations.collocations(table(spark, folder, "documents"), longest=3, least=10, covered=50, most=2000)
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

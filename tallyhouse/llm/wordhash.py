@@ -48,12 +48,8 @@ def _hashed(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return total, _powers(INVERSE, bits)
 
 
-def words(data: np.ndarray, starts: np.ndarray, kind: np.ndarray, grams: int = 0) -> tuple[np.ndarray, ...]:
-    """Longest runs of bytes of ``kind``, never over the end of a text: first byte and hash of each.
-
-    With ``grams``, also the first byte and hash of every part of so many bytes inside a run. The hashes take A to Z as
-    a to z.
-    """
+def runs(data: np.ndarray, starts: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Longest runs of bytes of ``kind``, never over the end of a text: where each begins and ends."""
     inside = kind[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -61,7 +57,16 @@ def words(data: np.ndarray, starts: np.ndarray, kind: np.ndarray, grams: int = 0
     first[borders] = inside[borders]
     last = inside.copy()
     last[:-1] &= ~inside[1:] | first[1:]
-    a, b = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def words(data: np.ndarray, starts: np.ndarray, kind: np.ndarray, grams: int = 0) -> tuple[np.ndarray, ...]:
+    """First byte and hash of each of the :func:`runs`.
+
+    With ``grams``, also the first byte and hash of every part of so many bytes inside a run. The hashes take A to Z as
+    a to z.
+    """
+    a, b = runs(data, starts, kind)
     total, factor = _hashed(data)
     found = a, mixed((total[b] - total[a]) * factor[a])
     if not grams:
