@@ -13,7 +13,7 @@ Rules of the daily product load:
 - attributes are not compared, so an unchanged row still makes a version.
 
 ``build_dimension`` computes the whole history in one pass; ``apply_day``
-applies one run date to an existing dimension. Both give the same rows.
+applies one run date to the open versions. Both give the same rows.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ from tallyhouse.operators.keys import dense_number
 ATTRIBUTES = ["name", "category", "sub_category"]
 DIMENSION_COLUMNS = ["sk", "id", "name", "category", "sub_category", "valid_from", "valid_to",
                      "processed_dttm", "execution_date"]
+# What loads need to know besides: the run date whose load closed a version (null while it is open), and how many rows
+# its product had up to this version.
+VERSION_COLUMNS = [*DIMENSION_COLUMNS, "closed_by", "id_rows"]
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -43,15 +46,16 @@ def latest_per_id_day(staged: DataFrame, tiebreak: list[str] | None = None) -> D
     tiebreak = list(tiebreak or ATTRIBUTES)
     keys = ["id", "execution_date"]
     rest = [c for c in staged.columns if c not in keys + tiebreak + ["last_update"]]
-    # Later changes give smaller (more negative) intervals, so min() takes the latest.
+    # Later changes give smaller (more negative) intervals, so min() takes the latest; a row without one comes last.
+    undated = F.col("last_update").isNull().alias("_undated")
     newest_first = (ntz_literal(_EPOCH) - F.col("last_update")).alias("_newest_first")
-    packed = F.struct(newest_first, *[F.col(c) for c in tiebreak], *[F.col(c) for c in rest], F.col("last_update"))
+    packed = F.struct(undated, newest_first, *[F.col(c) for c in tiebreak], *[F.col(c) for c in rest], F.col("last_update"))
     picked = staged.groupBy(*keys).agg(F.min(packed).alias("_row"))
-    return picked.select(*keys, "_row.*").drop("_newest_first").select(*staged.columns)
+    return picked.select(*keys, "_row.*").drop("_undated", "_newest_first").select(*staged.columns)
 
 
 def version_rows(counted: DataFrame) -> DataFrame:
-    """Versions of counted rows with ``valid_from`` and ``valid_to`` from the next version of the id.
+    """Versions of counted rows: ``valid_from``, and ``valid_to`` and ``closed_by`` from the next version of the id.
 
     The window holds one id's run dates, which are few per product, so no
     window partition grows with the table.
@@ -59,7 +63,9 @@ def version_rows(counted: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("id").orderBy("execution_date")
     return (counted
             .withColumn("valid_from", F.to_date("last_update"))
-            .withColumn("valid_to", F.date_sub(F.lead("valid_from").over(by_day), 1)))
+            .withColumn("valid_to", F.date_sub(F.lead("valid_from").over(by_day), 1))
+            .withColumn("closed_by", F.lead("execution_date").over(by_day))
+            .withColumn("id_rows", F.row_number().over(by_day).cast("long")))
 
 
 def number_products(counted: DataFrame, start: int = 0) -> DataFrame:
@@ -70,76 +76,60 @@ def number_products(counted: DataFrame, start: int = 0) -> DataFrame:
 
 def build_dimension(staged: DataFrame, clock=None) -> DataFrame:
     """The whole dimension from all staged days in one pass, equal to loading each day in order."""
+    return build_versions(staged, clock).select(*DIMENSION_COLUMNS)
+
+
+def build_versions(staged: DataFrame, clock=None) -> DataFrame:
+    """The one-pass dimension with the columns that daily loads go on from."""
     counted = latest_per_id_day(staged.select("id", *ATTRIBUTES, "last_update", "execution_date"))
     versions = version_rows(counted)
     keys = number_products(counted)
     return (versions.join(keys, "id")
             .withColumn("processed_dttm", load_clock(clock))
-            .select(*DIMENSION_COLUMNS))
-
-
-def apply_day(dimension: DataFrame, staged: DataFrame, run_date, clock=None, fanout: bool = False,
-              summary: tuple | None = None) -> DataFrame:
-    """Apply the staged rows of ``run_date`` to ``dimension`` and return the new dimension.
-
-    A rerun first removes the day's earlier rows and reopens the versions that
-    day had closed. Surrogate keys and the highest key are read before that
-    removal, so a rerun keeps every id's key. A run date older than the newest
-    applied day is refused: rebuild the history in one pass instead.
-    With ``fanout=True`` each new version is inserted once per remaining row of
-    its id (fan-out mode, kept for histories loaded that way).
-    ``summary`` = (newest run date, highest key) of ``dimension`` when already
-    known, which saves a scan of the dimension.
-
-    Only the ids staged on the day, or loaded on it before, can change. Their
-    rows are split off with a semi join on that id set and reworked; all other
-    rows pass through an anti join untouched. While the dimension is below the
-    broadcast limit or the id set is found small in time, that needs no shuffle
-    of the dimension; a larger dimension may be shuffled by id.
+            .select(*VERSION_COLUMNS))
+
+
+def apply_day(opened: DataFrame, closed: DataFrame, staged: DataFrame, run_date, clock=None, fanout: bool = False,
+              newest=None, high_key: int = 0) -> DataFrame:
+    """Apply the staged rows of ``run_date`` to the open versions of a dimension.
+
+    ``opened`` holds all open versions and ``closed`` those that a load of this same run date closed before; there are
+    some only if the day is loaded again. Versions closed on other days cannot change and are not read. Returns the
+    open versions afterwards and those that this load closes, told apart by ``closed_by``.
+
+    A rerun takes back the day's earlier versions and reopens what it had closed. Keys are read before that, so every id
+    keeps its own. A run date older than ``newest``, the newest applied day, is refused: rebuild the history in one pass
+    instead. New ids get keys above ``high_key``. With ``fanout=True`` each new version is inserted once per remaining
+    row of its id (fan-out mode, kept for histories loaded that way).
+
+    Every id with versions has an open one, so there is one open row per product. They meet only the ids staged on the
+    day; while those are few enough to broadcast, open versions are not shuffled.
     """
     day = as_date(run_date)
-    if summary is None:
-        summary = dimension.agg(F.max("execution_date"), F.max("sk").cast("long")).first()
-    newest, high_water = summary[0], summary[1] or 0
     if newest is not None and day < newest:
         raise ValueError(f"run date {day} is older than the newest applied day {newest}; rebuild the dimension")
-    is_day = F.col("execution_date") == F.lit(day)
     counted = latest_per_id_day(
-        staged.where(is_day).select("id", *ATTRIBUTES, "last_update", "execution_date"))
-    affected = counted.select("id").unionByName(dimension.where(is_day).select("id"))
-    untouched = dimension.join(affected, "id", "left_anti")
-    touched = dimension.join(affected, "id", "left_semi")
-
-    # The touched rows and the day's new versions, side by side per id.
-    old = touched.select(*DIMENSION_COLUMNS, F.when(is_day, F.lit("removed")).otherwise(F.lit("kept")).alias("_kind"),
-                         F.lit(None).cast("date").alias("_close"))
-    new = counted.select("id", *ATTRIBUTES, F.lit(None).cast("long").alias("sk"),
-                         F.to_date("last_update").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
-                         load_clock(clock).alias("processed_dttm"), F.lit(day).alias("execution_date"),
-                         F.lit("new").alias("_kind"), day_before(F.col("last_update")).alias("_close"))
-    by_id = Window.partitionBy("id")
-    kind = F.col("_kind")
-    both = (old.unionByName(new)
-            .withColumn("_last_kept", F.max(F.when(kind == "kept", F.col("execution_date"))).over(by_id))
-            .withColumn("_had_day", F.max(F.when(kind == "removed", F.lit(True))).over(by_id))
-            .withColumn("_close_id", F.max("_close").over(by_id))
-            .withColumn("_kept_rows", F.count(F.when(kind == "kept", F.lit(1))).over(by_id))
-            .withColumn("_sk_id", F.min("sk").over(by_id)))
-
-    # Reopen the latest remaining version if the day is rerun, then close open versions of staged ids.
-    latest = F.col("execution_date") == F.col("_last_kept")
-    reopened = F.when(latest & F.col("_had_day"), F.lit(None).cast("date")).otherwise(F.col("valid_to"))
-    closed = F.when(reopened.isNull() & F.col("_close_id").isNotNull(), F.col("_close_id")).otherwise(reopened)
-    kept = both.where(kind == "kept").withColumn("valid_to", closed).select(*DIMENSION_COLUMNS)
-
-    added = both.where(kind == "new")
-    fresh = dense_number(added.where(F.col("_sk_id").isNull()).select("id"), ["id"], name="_new_sk",
-                         start=high_water)
-    added = added.join(fresh, "id", "left").withColumn("sk", F.coalesce(F.col("_sk_id"), F.col("_new_sk")))
+        staged.where(F.col("execution_date") == F.lit(day)).select("id", *ATTRIBUTES, "last_update", "execution_date"))
+    no_date = F.lit(None).cast("date")
+    before = (opened.where(F.col("execution_date") != F.lit(day)).select(*VERSION_COLUMNS)
+              .unionByName(closed.select(*VERSION_COLUMNS)).withColumn("valid_to", no_date).withColumn("closed_by", no_date))
+
+    changes = counted.select("id", F.lit(day).alias("_closed_by"), day_before(F.col("last_update")).alias("_valid_to"))
+    kept = (before.join(changes, "id", "left").withColumn("valid_to", F.col("_valid_to"))
+            .withColumn("closed_by", F.col("_closed_by")).select(*VERSION_COLUMNS))
+
+    known = (opened.select("id", "sk", F.lit(0).cast("long").alias("id_rows")).unionByName(before.select("id", "sk", "id_rows"))
+             .join(counted.select("id"), "id", "left_semi").groupBy("id").agg(F.min("sk").alias("sk"), F.max("id_rows").alias("_rows")))
+    added = counted.join(known, "id", "left")
+    fresh = dense_number(added.where(F.col("sk").isNull()).select("id"), ["id"], name="_new_sk", start=high_key)
+    rows = F.coalesce("_rows", F.lit(0).cast("long"))
+    copies = F.greatest(F.lit(1).cast("long"), rows) if fanout else F.lit(1).cast("long")
+    added = (added.join(fresh, "id", "left").withColumn("sk", F.coalesce("sk", "_new_sk"))
+             .withColumn("valid_from", F.to_date("last_update")).withColumn("valid_to", no_date)
+             .withColumn("processed_dttm", load_clock(clock)).withColumn("closed_by", no_date).withColumn("id_rows", rows + copies))
     if fanout:
-        copies = F.greatest(F.lit(1).cast("long"), F.col("_kept_rows").cast("long"))
         added = added.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
-    return untouched.select(*DIMENSION_COLUMNS).unionByName(kept).unionByName(added.select(*DIMENSION_COLUMNS))
+    return kept.unionByName(added.select(*VERSION_COLUMNS))
 
 
 def close_open_versions(dimension: DataFrame, staged: DataFrame, run_date) -> DataFrame:

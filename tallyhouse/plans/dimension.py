@@ -1,10 +1,9 @@
-"""Loads of the type-2 product dimension, published as snapshots.
+"""Loads of the type-2 product dimension.
 
-``ProductDimension`` keeps the dimension as a snapshot table: each load reads
-the published state, applies one run date (or rebuilds everything in one
-pass) and publishes a new state only when it is completely written. The log
-of published states names the run date each came from, so a stopped daily
-replay resumes at the first day not applied.
+``ProductDimension`` keeps the open versions, one per product, apart from the closed ones, which lie in one part per run
+date that closed them. A daily load reads and rewrites the open part and writes the day's closed part; all other files
+stay as they are. Each load is published only when it is completely written, and the log of loads names the run date of
+each, so a stopped daily replay resumes at the first day not applied.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from tallyhouse.functions.clock import as_date
 from tallyhouse.operators import scd2
 from tallyhouse.session import work_dir
 from tallyhouse.sources.partitions import StagingTable
-from tallyhouse.sources.snapshots import SnapshotTable
+from tallyhouse.sources.parts import PART, PartedTable
 from tallyhouse.sources.tables import read_source, table_path
 
 # Load time stamped on dimension rows by the example runs.
@@ -34,33 +33,39 @@ class IntegrityError(ValueError):
 FATAL_PROBLEMS = ("several_open", "no_open", "several_sk")
 
 
+OPEN = "open"
+
+
 class ProductDimension:
-    """The product dimension as a published snapshot table."""
+    """The published product dimension."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = SnapshotTable(spark, root, schemas.DIMENSION, key="sk", day="execution_date")
+        self.table = PartedTable(spark, root, schemas.VERSIONS, key="sk", day="execution_date")
 
     def read(self) -> DataFrame:
         """The published dimension; an empty typed table if none was published (the table is created on first use)."""
-        return self.table.read()
+        return self.table.read().select(*scd2.DIMENSION_COLUMNS)
 
     def applied_days(self) -> list:
         return sorted(r[0] for r in self.table.log().where(F.col("run_date").isNotNull())
                       .select("run_date").distinct().collect())
 
+    def _publish(self, versions: DataFrame, **options) -> DataFrame:
+        part = F.coalesce(F.col("closed_by").cast("string"), F.lit(OPEN))
+        return self.table.publish(versions.withColumn(PART, part), **options).select(*scd2.DIMENSION_COLUMNS)
+
     def rebuild(self, staged: DataFrame, clock, check: bool = False) -> DataFrame:
         """Replace the dimension by the one-pass build of all ``staged`` days."""
-        built = scd2.build_dimension(staged, clock)
         last = staged.agg(F.max("execution_date")).first()[0]
-        return self.table.publish(built, run_date=last, validate=checked_problems if check else None)
+        return self._publish(scd2.build_versions(staged, clock), run_date=last, validate=checked_problems if check else None)
 
     def load_day(self, staged: DataFrame, run_date, clock, fanout: bool = False, check: bool = False) -> DataFrame:
         """Apply one run date of ``staged`` to the published dimension and publish the result."""
-        entry = self.table.latest()
-        summary = (entry["newest_day"], entry["high_key"]) if entry is not None else (None, 0)
-        updated = scd2.apply_day(self.read(), staged, run_date, clock, fanout=fanout, summary=summary)
-        return self.table.publish(updated, run_date=as_date(run_date), validate=checked_problems if check else None)
+        day, entry = as_date(run_date), self.table.latest() or {"newest_day": None, "high_key": None}
+        changed = scd2.apply_day(self.table.read([OPEN]), self.table.read([day.isoformat()]), staged, day, clock, fanout,
+                                 entry["newest_day"], entry["high_key"] or 0)
+        return self._publish(changed, replaced=[OPEN, day.isoformat()], run_date=day, validate=checked_problems if check else None)
 
     def replay(self, staged: DataFrame, clock, days: list | None = None) -> DataFrame:
         """Apply every run date of ``staged`` in order, one load per day, resuming after the last applied day."""

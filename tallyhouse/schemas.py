@@ -44,6 +44,9 @@ STAGED_PRODUCTS = StructType(PRODUCTS.fields + AUDIT.fields)
 DIMENSION = struct(("sk", BIGINT), ("id", BIGINT), ("name", STRING), ("category", STRING), ("sub_category", STRING),
                    ("valid_from", DATE), ("valid_to", DATE), ("processed_dttm", TS), ("execution_date", DATE))
 
+# The same with what daily loads go on from: the run date that closed a version, and its id's rows up to it.
+VERSIONS = StructType(DIMENSION.fields + struct(("closed_by", DATE), ("id_rows", BIGINT)).fields)
+
 # The release catalogue of products waiting to be put on sale.
 CATALOGUE = struct(("row_key", BIGINT), ("product_name", STRING), ("category", STRING), ("sub_category", STRING),
                    ("downloaded", INT))

@@ -1,11 +1,9 @@
 """Staging tables: Parquet folders partitioned by run date.
 
-A daily load replaces exactly one partition with a *static* overwrite of that
-partition's folder, so a rerun never duplicates and an empty batch leaves the
-day empty rather than stale (a dynamic overwrite would keep the old rows of a
-day that receives none). A multi-day load writes all its days in one job with a
-dynamic overwrite and clears, in the same call, the days of its range that
-received no rows.
+Loads of one day and of many write with a dynamic overwrite: new files are moved
+into place when all of them are written, so a rerun never duplicates and a
+failed load leaves the old rows as they were. Such a write keeps the old rows of
+a day that receives none; those days are cleared afterwards, in the same call.
 """
 
 from __future__ import annotations
@@ -69,20 +67,26 @@ class StagingTable:
     def replace_day(self, day, batch: DataFrame) -> int:
         """Overwrite exactly partition ``day`` with ``batch``; an empty batch clears the day.
 
-        Returns the number of rows written, counted in the writing stage itself.
+        If the load fails, the day keeps its old rows. Returns the number of rows written, counted in the writing stage
+        itself.
         """
         # A day's changed rows are scattered over the whole source; a rebalance
         # lets adaptive execution write them as a few files of sensible size.
         observation = Observation(f"replace_{as_date(day).isoformat()}")
         rows = (batch.select(*[f.name for f in self.data_schema.fields]).hint("rebalance")
-                .observe(observation, F.count(F.lit(1)).alias("rows")))
-        rows.write.mode("overwrite").parquet(partition_path(self.root, day))
+                .observe(observation, F.count(F.lit(1)).alias("rows")).withColumn(PARTITION, F.lit(as_date(day))))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION).parquet(self.root))
+        count = int(observation.get.get("rows") or 0)
+        if not count:
+            self.clear_day(day)
         self._empty = False
-        return int(observation.get.get("rows") or 0)
+        return count
 
     def clear_day(self, day) -> None:
         """Remove one run date's rows, leaving every other partition as it was."""
-        self.replace_day(day, self.spark.createDataFrame([], self.data_schema))
+        self.spark.createDataFrame([], self.data_schema).write.mode("overwrite").parquet(partition_path(self.root, day))
+        self._empty = False
 
     def days_with_rows(self, days: list) -> set:
         """The days of ``days`` whose partitions currently hold rows (a small, range-bounded set)."""
