@@ -195,3 +195,25 @@ def copied_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     root = _shop_copy(spark, source_dir)
     written = insert_parent_child(parents, lines, base, f"{root}/orders", f"{root}/order_items")
     return written.select("order_id", "old_order_id", "product_id", "quantity", "price", "currency_id", "discount")
+
+
+BATCH_BORDER = "2024-04-01"
+BATCH_CLOCKS = ("2024-05-01 10:00:00", "2024-05-02 10:00:00")
+
+
+def repeat_orders(orders: DataFrame, lines: DataFrame, clock, orders_path: str, items_path: str) -> None:
+    """Place the same orders again, with the same lines, under new ids above the highest in the orders table."""
+    current = orders.sparkSession.read.schema(schemas.ORDERS).parquet(orders_path)
+    now = load_clock(clock)
+    insert_parent_child(orders.withColumn("last_update", now), lines.withColumn("created", now).withColumn("last_update", now),
+                        max_key_value(current, "id"), orders_path, items_path)
+
+
+def lines_after_repeated_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All order lines after two batches of repeated orders, each appended to tables in use."""
+    orders, lines = _src(spark, source_dir, "shop_orders"), _src(spark, source_dir, "shop_order_items")
+    root = _shop_copy(spark, source_dir)
+    early = F.col("order_date") < F.lit(as_date(BATCH_BORDER))
+    for batch, clock in zip((orders.where(early), orders.where(~early)), BATCH_CLOCKS):
+        repeat_orders(batch, lines, clock, f"{root}/orders", f"{root}/order_items")
+    return spark.read.schema(schemas.ORDER_ITEMS).parquet(f"{root}/order_items")

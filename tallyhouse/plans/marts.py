@@ -40,9 +40,9 @@ def weekly_retention(orders: DataFrame) -> DataFrame:
 
     A customer's weeks are gathered once, as a set that cannot outgrow the number of weeks.
     """
+    last = orders.agg(F.trunc(F.max("order_date"), "week")).first()[0]
     dated = orders.where("customer_id is not null and order_date is not null").select(
         "customer_id", F.trunc("order_date", "week").alias("week"))
-    last = dated.agg(F.max("week")).first()[0]
     customers = dated.groupBy("customer_id").agg(F.min("week").alias("cohort_week"), F.collect_set("week").alias("weeks"))
     active = (customers.select("cohort_week", F.explode("weeks").alias("week"))
               .groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active_customers")))
@@ -87,6 +87,29 @@ def attribute_changes(staged: DataFrame) -> DataFrame:
             .select("id", "execution_date", F.inline(changed)))
 
 
+def open_orders(orders: DataFrame) -> DataFrame:
+    """Per day up to the latest order and ship mode: orders placed that day, and orders placed so far but not shipped.
+
+    An order opens on its order date and closes on its ship date, so the backlog is a running sum of daily changes; orders
+    are first counted per mode and day, which leaves few rows to sort.
+    """
+    mode = F.trim(F.lower("ship_mode")).alias("ship_mode")
+    opened, shipped = F.col("order_date"), F.col("ship_date")
+    late = shipped.isNull() | (shipped > opened)
+    changes = F.array(F.struct(opened.alias("day"), F.lit(1).alias("placed"), late.cast("int").alias("open")),
+                      F.struct(F.when(shipped > opened, shipped).alias("day"), F.lit(0).alias("placed"), F.lit(-1).alias("open")))
+    dated = orders.where("order_date is not null")
+    daily = (dated.select(mode, F.inline(changes)).where("day is not null")
+             .groupBy("ship_mode", "day").agg(F.sum("placed").alias("placed"), F.sum("open").alias("open")))
+    first, last = dated.agg(F.min("order_date"), F.max("order_date")).first()
+    days = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("day")
+    nothing = dated.select(mode).distinct().select("ship_mode", days, F.lit(0).alias("placed"), F.lit(0).alias("open"))
+    so_far = F.sum("open").over(Window.partitionBy("ship_mode").orderBy("day"))
+    return (daily.unionByName(nothing).groupBy("ship_mode", "day").agg(F.sum("placed").alias("placed_orders"), F.sum("open").alias("open"))
+            .withColumn("open_orders", so_far).where(F.col("day") <= F.lit(last).cast("date"))
+            .select("day", "ship_mode", "placed_orders", "open_orders"))
+
+
 def sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per order date, product category and currency."""
     return sales_by_category(_src(spark, source_dir, "shop_order_items"), _src(spark, source_dir, "shop_orders"),
@@ -98,6 +121,11 @@ def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return weekly_retention(_src(spark, source_dir, "shop_orders"))
 
 
+def order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders placed and orders waiting to be shipped, per day and ship mode."""
+    return open_orders(_src(spark, source_dir, "shop_orders"))
+
+
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of products on the same orders."""
     return bought_together(_src(spark, source_dir, "shop_order_items"))

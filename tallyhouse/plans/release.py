@@ -45,9 +45,9 @@ def mark_released(catalogue: DataFrame, chosen: DataFrame) -> DataFrame:
                           .cast("int").alias("downloaded"))
 
 
-def pick_release(catalogue: DataFrame, products: DataFrame, n: int, seed: int, clock) -> DataFrame:
-    """``min(n, pending)`` pending rows as new products with ids above the highest product id."""
-    picked = sample_n(pending(catalogue), n, seed, "row_key", tag="release")
+def pick_release(catalogue: DataFrame, products: DataFrame, n: int | None, seed: int, clock) -> DataFrame:
+    """``min(n, pending)`` random pending rows, or all, as new products with ids above the highest product id."""
+    picked = pending(catalogue) if n is None else sample_n(pending(catalogue), n, seed, "row_key", tag="release")
     base = max_key_value(products, "id")
     return allocate_keys(picked, ["row_key"], base, name="id").select(
         "id", F.col("product_name").alias("name"), "category", "sub_category",
@@ -82,8 +82,8 @@ class CatalogueFile:
         return read_csv(self.spark, path, schemas.CATALOGUE)
 
 
-def release_products(catalogue: CatalogueFile, products_path: str, n: int, seed: int, clock) -> DataFrame:
-    """Release ``n`` random pending rows: append them as products, then publish the flagged catalogue.
+def release_products(catalogue: CatalogueFile, products_path: str, n: int | None, seed: int, clock) -> DataFrame:
+    """Release ``n`` random pending rows, or all: append them as products, then publish the flagged catalogue.
 
     The picks are written first and recorded as an open run, so the products
     append and the catalogue flags both come from that one written pick. After

@@ -10,11 +10,14 @@ staging table again equals what each day's window selects now.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.staging import extract_range, stamp
+from tallyhouse import schemas
+from tallyhouse.plans.order_table import read_staged_orders
+from tallyhouse.plans.staging import extract_range, read_spec_source, staged_schema, stamp
 from tallyhouse.schemas import LoadSpec
+from tallyhouse.session import work_dir
 from tallyhouse.sources.partitions import StagingTable
 
 REPORT_COLUMNS = ["execution_date", "rows_before", "changed_rows", "missing_rows"]
@@ -58,3 +61,16 @@ def restage(table: StagingTable, source: DataFrame, spec: LoadSpec, first_day, l
         F.count(F.lit(1)).cast("long").alias("rows_after"))
     return found.join(after, "execution_date", "left").select(
         *REPORT_COLUMNS, F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"))
+
+
+# Run dates that the example restages, and its load time.
+STAGED_FIRST, STAGED_LAST = "2024-03-01", "2024-05-20"
+RESTAGE_CLOCK = "2024-05-22 01:00:00"
+
+
+def restaged_order_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restage the order days whose orders changed after their load; one row per restaged day."""
+    spec = schemas.STAGE_ORDERS
+    table = StagingTable(spark, work_dir(spark, "stg-orders"), staged_schema(spec), new=True)
+    table.import_rows(read_staged_orders(spark, source_dir))
+    return restage(table, read_spec_source(spark, source_dir, spec), spec, STAGED_FIRST, STAGED_LAST, RESTAGE_CLOCK)

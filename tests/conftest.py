@@ -14,7 +14,7 @@ import pytest
 from tallyhouse.session import build_session
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "tallyhouse" / "plans" / "sql"
-TABLES = ["shop_customers", "shop_products", "shop_currencies", "shop_orders", "shop_order_items", "product_stage",
+TABLES = ["shop_customers", "shop_products", "shop_currencies", "shop_orders", "shop_order_items", "product_stage", "order_stage",
           "product_catalogue", "model_scores"]
 
 
