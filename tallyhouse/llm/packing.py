@@ -128,12 +128,10 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0
     ranked = (split.withColumn("_own", F.row_number().over(own)).join(before, ["length", "_part"])
               .withColumn("rank", F.col("_before") + F.col("_own") - 1).select(*pieces.columns, "rank"))
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, rank = (batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("length", "rank"))
-            sequence, offset = placement.place(length, rank)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(offset)],
-                                             names=[*batch.schema.names[:-1], "sequence_id", "offset"])
+    def assign(length: pa.Array, rank: pa.Array) -> pa.Array:
+        sequence, offset = placement.place(length.to_numpy(), rank.to_numpy())
+        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], names=["sequence_id", "offset"])
 
-    declared = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInArrow(assign, f"{declared}, sequence_id long, offset long")
+    # Only lengths and ranks go through Python; the ids stay where they are.
+    place = F.arrow_udf(assign, "sequence_id long, offset long")
+    return ranked.withColumn("place", place("length", F.col("rank").cast("long"))).select(*pieces.columns, "place.sequence_id", "place.offset")
