@@ -108,26 +108,49 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
                        for a, b in zip(stops[:-1], stops[1:])]
                 yield arrow_batch(schema, toxic=part.column(1), features=[x for x, _ in cut], sentences=[x for _, x in cut])
 
-    rows = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(sample, "doc_id").select("text", "toxic")
-            .mapInArrow(read, "toxic int, features binary, sentences binary").toArrow())
-    label = rows["toxic"].to_numpy()
-    taken = np.bincount(label, minlength=2)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((2, 1 << FEATURE_BITS), np.int64)
+        for batch in batches:
+            for y, f in zip(batch.column(0).to_pylist(), batch.column(1)):
+                held[y, np.unique(np.frombuffer(f.as_buffer(), np.int32))] += 1
+        toxic, feature = np.nonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(toxic), pa.array(feature), pa.array(held[toxic, feature])], names=["toxic", "feature", "n"])
+
+    found = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(sample, "doc_id").select("text", "toxic")
+                   .mapInArrow(read, "toxic int, features binary, sentences binary"), "toxicity-features")
+    taken = np.zeros(2, np.int64)
+    for r in found.groupBy("toxic").count().collect():
+        taken[r["toxic"]] = r["count"]
     weights = np.zeros(1 << FEATURE_BITS)
     if not taken.all():
         return weights, -4.0
     counts = np.zeros((2, weights.size))
-    for y, f in zip(label, rows["features"]):
-        counts[y, np.unique(np.frombuffer(f.as_buffer(), np.int32))] += 1
+    held = (found.mapInArrow(count, "toxic long, feature long, n long").groupBy("toxic", "feature").agg(F.sum("n").alias("n"))
+            .groupBy("feature").agg(*[F.sum(F.when(F.col("toxic") == y, F.col("n")).otherwise(0)).alias(str(y)) for y in (0, 1)])
+            .where(f"`0` + `1` >= {LEAST_DOCUMENTS}").toArrow())
+    counts[:, held["feature"].to_numpy()] = held["0"].to_numpy(), held["1"].to_numpy()
     used = telling(counts, taken)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            kept = []
+            for f, s in zip(batch.column(1), batch.column(2)):
+                own, at = np.frombuffer(f.as_buffer(), np.int32), np.frombuffer(s.as_buffer(), np.int32)
+                kept.append((own[used[own]].tobytes(), at[used[own]].tobytes(), int(at[-1]) + 1 if at.size else 1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*kept))], names=["toxic", "features", "sentences", "count"])
+
+    # Only the features that tell labels apart leave the cluster.
+    rows = found.mapInArrow(keep, "toxic int, features binary, sentences binary, count long").toArrow()
+    label = rows["toxic"].to_numpy()
     number = np.cumsum(used) - 1
     features, sentence, text, first = [], [], [], 0
-    for doc, (f, s) in enumerate(zip(rows["features"], rows["sentences"])):
-        own, at = np.frombuffer(f.as_buffer(), np.int32), np.frombuffer(s.as_buffer(), np.int32)
-        count = int(at[-1]) + 1 if at.size else 1
-        features.append(number[own[used[own]]])
-        sentence.append(at[used[own]] + first)
-        text.append(np.full(count, doc))
-        first += count
+    for doc, (f, s, size) in enumerate(zip(rows["features"], rows["sentences"], rows["count"].to_pylist())):
+        features.append(number[np.frombuffer(f.as_buffer(), np.int32)])
+        sentence.append(np.frombuffer(s.as_buffer(), np.int32) + first)
+        text.append(np.full(size, doc))
+        first += size
     importance = np.array([shares.get(y, 0) / taken[y] for y in (0, 1)])[label]
     weights[used], bias = fit(np.concatenate(features), np.concatenate(sentence), np.concatenate(text), label, importance, int(used.sum()))
     return weights, bias
