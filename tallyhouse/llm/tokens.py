@@ -43,23 +43,21 @@ def _byte_of() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-@lru_cache(maxsize=1)
-def _numerals() -> frozenset[str]:
-    """Numerals that are no decimal digits, which the standard library counts as letters."""
-    return frozenset(c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c) in ("No", "Nl"))
+def _is_rare(character: str) -> bool:
+    """Numerals that are no decimal digits, which the standard library counts as letters, and characters that it does not
+    know, which a library with a newer Unicode version may count as anything."""
+    return character in RARE_ALWAYS or character > "\x7f" and unicodedata.category(character) in ("No", "Nl", "Cn")
 
 
 @lru_cache(maxsize=1)
 def _maybe_rare() -> re.Pattern:
     """Finds rare characters of the basic plane, and any character beyond it."""
-    return re.compile(f"[{RARE_ALWAYS}{''.join(c for c in sorted(_numerals()) if c < chr(0x10000))}{chr(0x10000)}-{chr(sys.maxunicode)}]")
+    return re.compile(f"[{''.join(filter(_is_rare, map(chr, range(0x10000))))}{chr(0x10000)}-{chr(sys.maxunicode)}]")
 
 
 def has_rare(text: str) -> bool:
     found = _maybe_rare().search(text)
-    if not found:
-        return False
-    return found[0] < chr(0x10000) or not _numerals().union(RARE_ALWAYS).isdisjoint(text)
+    return bool(found) and (found[0] < chr(0x10000) or any(map(_is_rare, set(text))))
 
 
 class Encoder:

@@ -50,6 +50,15 @@ def test_encoder_equals_library(name):
         assert encoder.encode(text).tolist() == want.ids, text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_knows_every_character(name):
+    encoder = Encoder(tokenizer_path(name))
+    known = [c for c in map(chr, [*range(0x34000), *range(0xE0000, 0xE0200), 0x10FFFF]) if not "\ud800" <= c <= "\udfff"]
+    texts = [f"a{c}b" for c in known]
+    for text, want in zip(texts, encoder.library.encode_batch_fast(texts, add_special_tokens=False)):
+        assert encoder.encode(text).tolist() == want.ids, ascii(text)
+
+
 def test_token_counts(docs):
     library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     got = counting.token_counts(docs, tokenizer_path("byte_bpe_50k.json"), limit=100).collect()
