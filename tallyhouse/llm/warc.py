@@ -7,6 +7,7 @@ record and the others are revisit records that refer to it.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import struct
@@ -49,9 +50,15 @@ def with_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
 
 
 def train_dictionary(pages: DataFrame) -> bytes:
-    """A compression dictionary from the starts of up to SAMPLE_PAGES pages; empty if there is too little text."""
-    some = (pages.where("length(html) > 0").select(F.xxhash64("page_id", "url").alias("h"), F.substring("html", 1, SAMPLE_CHARS).alias("t"))
-            .orderBy("h", "t").limit(SAMPLE_PAGES).collect())
+    """A compression dictionary from the starts of SAMPLE_PAGES pages; empty if there is too little text.
+
+    The pages are picked by a hash of their names alone, so no more than their starts ever reach the driver.
+    """
+    name = F.xxhash64("page_id", "url")
+    filled = pages.where("length(html) > 0")
+    picked = [r[0] for r in filled.select(name.alias("h")).orderBy("h").limit(SAMPLE_PAGES).collect()]
+    some = (filled.where(name.isin(picked)).groupBy(name.alias("h")).agg(F.min(F.substring("html", 1, SAMPLE_CHARS)).alias("t"))
+            .orderBy("h").collect() if picked else [])
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [r["t"].encode() for r in some]).as_bytes()
     except zstandard.ZstdError:
@@ -65,9 +72,13 @@ def record_id(page_id: int | None) -> str:
 
 
 def page_of(name: str) -> int | None:
-    value = uuid.UUID(name.strip("<>").removeprefix("urn:uuid:")).int
+    """The page id that a record name holds, or null if it holds none, as in archives made elsewhere."""
+    try:
+        value = uuid.UUID(name.strip("<>").removeprefix("urn:uuid:")).int
+    except ValueError:
+        return None
     low = value & (2**64 - 1)
-    return None if value >> 64 == NO_PAGE else low - (low >> 63 << 64)
+    return low - (low >> 63 << 64) if value >> 64 == PAGE else None
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -106,11 +117,11 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
 
 
 def frames(file) -> Iterator[bytes]:
-    """The content of each frame after the leading dictionary frame."""
-    magic, size = struct.unpack("<II", file.read(8))
+    """The content of each frame, read with the dictionary if a frame in front holds one."""
+    magic, size = struct.unpack("<II", file.read(8).ljust(8, b"\0"))
+    dictionary = file.read(size) if magic == DICTIONARY_FRAME else b""
     if magic != DICTIONARY_FRAME:
-        raise ValueError("the archive does not start with a dictionary frame")
-    dictionary = file.read(size)
+        file.seek(0)
     if dictionary.startswith(FRAME):  # the dictionary itself may be compressed
         dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
     shared = {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
@@ -128,25 +139,35 @@ def frames(file) -> Iterator[bytes]:
 
 
 def parse(content: bytes) -> dict:
-    """Headers and payload of one record; raises ValueError if a length, a header or the digest is wrong."""
+    """Headers and payload of one record; raises ValueError if a length, a header or the digest is wrong.
+
+    The payload of an HTTP record is what follows the HTTP header. Its length and digest are checked where the record
+    states them; without a stated digest, that of the payload is given.
+    """
     head, found, rest = content.partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
-    missing = {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} - fields.keys()
+    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    missing = {"warc-type", "warc-record-id", "warc-date", "content-length"} - fields.keys()
     if not found or not re.fullmatch(r"WARC/1\.\d", version) or missing:
         raise ValueError(f"not a WARC record: {version[:20]!r}, missing {sorted(missing)}")
-    length = int(fields["Content-Length"])
+    name, kind, length = fields["warc-record-id"], fields["warc-type"], int(fields["content-length"])
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
-        raise ValueError(f"{fields['WARC-Record-ID']}: the record's length is wrong")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    size = int(re.search(rb"\r\nContent-Length: (\d+)", http)[1])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if fields["WARC-Type"] == "response" and (len(payload) != size or hashlib.sha1(payload).hexdigest() != digest):
-        raise ValueError(f"{fields['WARC-Record-ID']}: the payload does not match its length or digest")
-    refers = fields.get("WARC-Refers-To")
-    return {"page_id": page_of(fields["WARC-Record-ID"]), "payload_bytes": size, "payload_digest": digest,
-            "record_type": fields["WARC-Type"], "refers_to": page_of(refers) if refers else None,
-            "url": fields.get("WARC-Target-URI"), "payload": payload}
+        raise ValueError(f"{name}: the record's length is wrong")
+    payload, size = rest[:length], None
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        stated = re.search(rb"(?i)\r\nContent-Length: *(\d+)", http)
+        size = int(stated[1]) if stated else None
+    own = hashlib.sha1(payload).digest()
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or own.hex()
+    if len(digest) == 32:  # the usual base 32 instead of hexadecimal digits
+        digest = base64.b32decode(digest.upper()).hex()
+    if kind == "response" and (size not in (None, len(payload)) or len(digest) == 40 and digest != own.hex()):
+        raise ValueError(f"{name}: the payload does not match its length or digest")
+    refers = fields.get("warc-refers-to")
+    return {"page_id": page_of(name), "payload_bytes": len(payload) if size is None else size, "payload_digest": digest,
+            "record_type": kind, "refers_to": page_of(refers) if refers else None,
+            "url": fields.get("warc-target-uri"), "payload": payload}
 
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import uuid
 from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 
 from tallyhouse.llm import nearest, vectordups, warc
 
@@ -91,3 +94,19 @@ def test_nearest_vectors(spark):
         total += 5
     assert hits >= 0.9 * total
     assert nearest.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_archive_made_elsewhere(tmp_path):
+    # Made up for the test: no dictionary, no payload length, a digest in base 32, and a record that is no page.
+    digest = base64.b32encode(hashlib.sha1(b"<p>hi").digest()).decode()
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>hi"
+    records = [f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{uuid.uuid4()}>\r\nWARC-Date: 2024-01-01T00:00:00Z\r\n"
+               f"{more}Content-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"
+               for kind, more, body in [("warcinfo", "Content-Type: application/warc-fields\r\n", b"software: x\r\n"),
+                                        ("response", f"Content-Type: application/http\r\nWARC-Payload-Digest: sha1:{digest}\r\n", page)]]
+    path = tmp_path / "other.warc.zst"
+    path.write_bytes(b"".join(zstandard.ZstdCompressor().compress(r) for r in records))
+    with open(path, "rb") as file:
+        info, response = [warc.parse(content) for content in warc.frames(file)]
+    assert info["record_type"] == "warcinfo" and info["page_id"] is None
+    assert response["payload"] == b"<p>hi" and response["payload_bytes"] == 5 and response["payload_digest"] == hashlib.sha1(b"<p>hi").hexdigest()
