@@ -8,6 +8,8 @@ each, so a stopped daily replay resumes at the first day not applied.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,10 +57,11 @@ class ProductDimension:
         part = F.coalesce(F.col("closed_by").cast("string"), F.lit(OPEN))
         return self.table.publish(versions.withColumn(PART, part), **options).select(*scd2.DIMENSION_COLUMNS)
 
-    def rebuild(self, staged: DataFrame, clock, check: bool = False) -> DataFrame:
-        """Replace the dimension by the one-pass build of all ``staged`` days."""
+    def rebuild(self, staged: DataFrame, clock, check: bool = False, problems_path: str | None = None) -> DataFrame:
+        """Replace the dimension by the one-pass build of all ``staged`` days; problems found may be kept in a new folder."""
         last = staged.agg(F.max("execution_date")).first()[0]
-        return self._publish(scd2.build_versions(staged, clock), run_date=last, validate=checked_problems if check else None)
+        validate = partial(checked_problems, path=problems_path) if check or problems_path else None
+        return self._publish(scd2.build_versions(staged, clock), run_date=last, validate=validate)
 
     def load_day(self, staged: DataFrame, run_date, clock, fanout: bool = False, check: bool = False) -> DataFrame:
         """Apply one run date of ``staged`` to the published dimension and publish the result."""
@@ -80,9 +83,16 @@ class ProductDimension:
         return self.read()
 
 
-def checked_problems(dimension: DataFrame) -> dict[str, int]:
-    """Number of products per type-2 problem; fails when an id has several open versions, none, or several keys."""
-    counts = {r["problem"]: r["count"] for r in scd2.integrity_problems(dimension).groupBy("problem").count().collect()}
+def checked_problems(dimension: DataFrame, path: str | None = None) -> dict[str, int]:
+    """Number of products per type-2 problem; fails when an id has several open versions, none, or several keys.
+
+    With ``path``, the problems themselves are written there.
+    """
+    problems = scd2.integrity_problems(dimension)
+    if path:
+        problems.write.parquet(path)
+        problems = dimension.sparkSession.read.schema(problems.schema).parquet(path)
+    counts = {r["problem"]: r["count"] for r in problems.groupBy("problem").count().collect()}
     fatal = {name: counts[name] for name in FATAL_PROBLEMS if name in counts}
     if fatal:
         raise IntegrityError(f"dimension breaks type-2 rules, products by problem: {fatal}")
@@ -181,8 +191,9 @@ def products_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dimension_problems(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products whose history breaks a type-2 rule, one row per problem; the published snapshot is flagged with their counts."""
-    published = _dimension(spark).rebuild(read_staged_products(spark, source_dir), DIMENSION_CLOCK, check=True)
-    return scd2.integrity_problems(published)
+    path = work_dir(spark, "dimension-problems")
+    _dimension(spark).rebuild(read_staged_products(spark, source_dir), DIMENSION_CLOCK, problems_path=path)
+    return spark.read.schema("id long, problem string").parquet(path)
 
 
 def dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
