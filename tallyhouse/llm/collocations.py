@@ -5,9 +5,9 @@ at the end of the piece. Only these longest windows are counted. The count of a
 windows that begin with it, so one ROLLUP over the window's columns gives the counts of all phrases, of all words and of
 the language.
 
-Most windows occur once, and no phrase within the wanted support runs through a rare pair of words. So pairs are counted
-first by a hash, and a window is padded from its first rare pair on. That leaves all counts of phrases with enough
-support as they are, and few different windows to shuffle.
+Most windows occur once, and their words would make up nearly all that is shuffled. So windows are first counted by a
+hash of 64 bits, pairs before longer ones and only where both shorter parts are frequent, and every window is padded
+where it becomes rare. That leaves the counts of all phrases with enough support as they are.
 """
 
 from __future__ import annotations
@@ -32,20 +32,29 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 TURN = np.uint64(0xD6E8FEB86659FD93)
 HELD_ROWS = 1_000_000
+SLICE_BYTES = 1_000_000
 
 
-def _pairs(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of all words of a batch of texts: the bytes, the texts' starts, each word's hash and text, and a hash of it with
-    the next word of its piece, or 0 if it is the last one there."""
+def _frequent_runs(part: pa.RecordBatch, frequent: list[Bitmap]) -> tuple[np.ndarray, ...]:
+    """The words of a batch of texts, and how far each one's window is frequent.
+
+    ``frequent`` holds the hashes of frequent pairs, of frequent triples and so on. Returns the bytes and the texts'
+    starts, each word's hash, text and number of words up to where its window becomes rare, and the hashes of the windows
+    one word longer than ``frequent`` tells about, of those that can still be frequent.
+    """
     data, starts = utf8(part.column(0))
     at, hashes = words(data, starts, IN_WORD)
     text = text_of(starts, at)
     piece = np.cumsum(CUTS[data], dtype=np.int32)[at]
-    pair = np.zeros(at.size, np.uint64)
-    own = part.column(2).to_numpy().view(np.uint64)[text[:-1]]
-    joined = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])
-    pair[:-1] = np.where(joined, mixed(hashes[:-1] * TURN + hashes[1:] + own) | np.uint64(1), np.uint64(0))
-    return data, starts, hashes, text, pair
+    length, run = np.ones(at.size, np.int64), hashes + part.column(2).to_numpy().view(np.uint64)[text]
+    possible = np.append((piece[1:] == piece[:-1]) & (text[1:] == text[:-1]), False)[:at.size]
+    for known in [*frequent, None]:
+        run = mixed(run * TURN + np.append(run[1:], np.uint64(0))[:at.size])
+        if known is None:
+            return data, starts, hashes, text, length, run[possible]
+        possible &= known.holds(run.view(np.int64))
+        length += possible
+        possible &= np.append(possible[1:], False)[:at.size]
 
 
 def _merged(held: list[pa.Table], keys: list[str]) -> pa.Table:
@@ -69,45 +78,40 @@ def _summed(parts: Iterator[pa.Table], keys: list[str]) -> Iterator[pa.RecordBat
         yield from _merged(held, keys).select([*keys, "n"]).to_batches(max_chunksize=50_000)
 
 
-def _frequent_pairs(texts: DataFrame, least: int) -> Bitmap:
-    """Hashes of pairs of words that may occur ``least`` times."""
+def _frequent(texts: DataFrame, frequent: list[Bitmap], least: int) -> Bitmap:
+    """Hashes of windows, one word longer than ``frequent`` tells about, that may occur ``least`` times."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> Iterator[pa.Table]:
             for batch in batches:
-                for part in slices(batch, "text"):
-                    pair = _pairs(part)[-1]
-                    found, times = np.unique(pair[pair > 0], return_counts=True)
-                    yield pa.table({"pair": found.view(np.int64), "n": times})
-        return _summed(counted(), ["pair"])
+                for part in slices(batch, "text", SLICE_BYTES):
+                    found, times = np.unique(_frequent_runs(part, frequent)[-1], return_counts=True)
+                    yield pa.table({"run": found.view(np.int64), "n": times})
+        return _summed(counted(), ["run"])
 
-    pairs = texts.mapInArrow(read, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return Bitmap.of(stored(pairs.where(F.col("n") >= least).select("pair"), "frequent-pairs"), F.col("pair"))
+    counts = texts.mapInArrow(read, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return Bitmap.of(stored(counts.where(F.col("n") >= least).select("run"), "frequent-windows"), F.col("run"))
 
 
 def windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
     """Columns lang, w1 to w``longest`` and n: how often each window occurs; an empty string pads it."""
-    frequent = _frequent_pairs(texts, least)
+    frequent: list[Bitmap] = []
+    for _ in range(longest - 1):
+        frequent.append(_frequent(texts, frequent, least))
     names = [f"w{k + 1}" for k in range(longest)]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> Iterator[pa.Table]:
             for batch in batches:
-                for part in slices(batch, "text"):
-                    data, starts, hashes, text, pair = _pairs(part)
+                for part in slices(batch, "text", SLICE_BYTES):
+                    data, starts, hashes, text, length, _ = _frequent_runs(part, frequent)
                     if not hashes.size:
                         continue
                     a, b = runs(data, starts, IN_WORD)
                     _, first, number = np.unique(hashes, return_index=True, return_inverse=True)
                     lower = LOWER[data].tobytes()
                     known = pa.array([b"", *[lower[x:y] for x, y in zip(a[first].tolist(), b[first].tolist())]], pa.binary()).cast(pa.string())
-                    number = (number + 1).astype(np.int32)
-                    goes_on = (pair > 0) & frequent.holds(pair.view(np.int64))
-                    lead, column, whole = {}, number, np.ones(number.size, bool)
-                    for name in names:
-                        lead[name] = np.where(whole, column, 0)
-                        column = np.append(column[1:], np.int32(0))
-                        whole &= goes_on
-                        goes_on = np.append(goes_on[1:], False)
+                    following = np.append(number + 1, np.zeros(longest, np.int64)).astype(np.int32)
+                    lead = {name: np.where(length > k, following[k:k + number.size], np.int32(0)) for k, name in enumerate(names)}
                     lang = part.column(1).dictionary_encode()
                     own = lang.indices.to_numpy()[text]
                     rows = pa.table({"lang": own, **lead, "n": np.ones(own.size, np.int64)})
