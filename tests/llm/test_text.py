@@ -184,6 +184,33 @@ def test_mix_meets_targets_beside_a_very_long_document(spark, times):
     assert all(abs(taken[s] - target[s]) <= times * 26 / 2 for s in target)
 
 
+@pytest.mark.parametrize("power", [0.0, 0.5])
+def test_mix_equals_plain_pareto_sampling(spark, power):
+    rng = random.Random(11)
+    rows = [(i, "w " * int(2 ** rng.uniform(0, 9)), f"s{i % 5}") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = {r.doc_id: r.u for r in docs.select("doc_id", mixing._draw("mix", F.col("doc_id"), F.col("text")).alias("u")).collect()}
+    got = mixing.copies_per_document(docs, length_power=power).collect()
+    for source in {r.source for r in got}:
+        own = [r for r in got if r.source == source]
+        whole, part = divmod(own[0].target / own[0].source_size, 1)
+        low, high = 0.0, 1.0
+        for _ in range(100):  # the level at which the chances add up to the missing words
+            level = (low + high) / 2
+            chance = {r.doc_id: min(1.0, level * 2 ** (power * r.size.bit_length())) for r in own}
+            low, high = (level, high) if sum(chance[r.doc_id] * r.size for r in own) < part * own[0].source_size else (low, level)
+        sure = {i for i, c in chance.items() if c > 1 - 1e-9}
+        odds = {r.doc_id: drawn[r.doc_id] / (1 - drawn[r.doc_id]) * (1 - chance[r.doc_id]) / chance[r.doc_id] for r in own if r.doc_id not in sure}
+        size = {r.doc_id: r.size for r in own}
+        left, taken = sum(chance[i] * size[i] for i in odds), set()
+        for i in sorted(odds, key=odds.get):
+            if size[i] <= left:
+                taken.add(i)
+                left -= size[i]
+        taken |= set(sorted((i for i in odds if i not in taken and size[i] < 2 * left), key=lambda i: (size[i], odds[i]))[:1])
+        assert {r.doc_id: r.copies for r in own} == {i: whole + (i in sure or i in taken) for i in size}
+
+
 def test_toxicity(spark):
     # Made-up words: a document is toxic if one of its sentences holds a bad one.
     rng = random.Random(2)
