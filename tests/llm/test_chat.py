@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
+import numpy as np
+
 from tallyhouse.llm import chat
 
 
@@ -30,3 +33,16 @@ def test_roles_are_recovered(spark):
     assert all(found[i].turns == [] and found[i].rendered == "" for i in (500, 501, 502))
     assert found[None].rendered == "<|user|>\nhi\n" and len(found[503].turns) == 1
     assert chat.parse_transcripts(table.limit(0), chat.train(table.limit(0))).count() == 0
+
+
+def test_states_are_the_best_of_all_sequences():
+    rng = np.random.default_rng(3)
+    for length in (1, 2, 5):
+        model = chat.Model(*(np.log(rng.random(shape)) for shape in (chat.STATES, (chat.STATES, chat.STATES), (chat.STATES, chat.SYMBOLS))))
+        seen = rng.integers(0, chat.SYMBOLS, length)
+
+        def likelihood(path):
+            return model.first[path[0]] + sum(model.next[a, b] for a, b in zip(path, path[1:])) + sum(model.shows[s, x] for s, x in zip(path, seen))
+
+        best = max(itertools.product(range(chat.STATES), repeat=length), key=likelihood)
+        assert tuple(model.states(seen)) == best

@@ -84,10 +84,32 @@ def test_packing(docs):
     for r in made_documents():
         want[r[0]] += len(library.encode(r[1] or "", add_special_tokens=False).ids) + 1
     assert texts == want
+    pieces = Counter()
+    for r in made_documents():
+        ids = library.encode(r[1] or "", add_special_tokens=False).ids + [0]
+        stops = range((len(ids) - 1) % 256 + 1, len(ids) + 1, 256)
+        pieces.update((r[0], start, tuple(ids[start:stop])) for start, stop in zip([0, *stops], stops))
+    assert Counter((r.doc_id, r.start, tuple(r.ids)) for r in rows) == pieces
     assert len(sequences) <= -(-sum(want.values()) // 256) * 1.02 + 1
     assert packing.pack(docs.limit(0), tokenizer_path("byte_bpe_50k.json")).count() == 0
 
 
+def test_packing_equals_plain_best_fit():
+    rng = random.Random(5)
+    for capacity in (7, 64, 300):
+        lengths = sorted((min(capacity, int(rng.expovariate(3 / capacity)) + 1) for _ in range(800)), reverse=True)
+        gaps = []
+        for length in lengths:  # the longest first, each into the smallest gap that holds it
+            fitting = [g for g in gaps if g >= length]
+            if fitting:
+                gaps.remove(min(fitting))
+            gaps.append(min(fitting, default=capacity) - length)
+        counts = Counter(lengths)
+        length, rank = np.array([(n, i) for n, count in counts.items() for i in range(count)]).T
+        sequence, _ = packing.best_fit(counts, capacity).place(length, rank)
+        assert sorted(capacity - np.bincount(sequence, length)) == sorted(gaps)
+
+
 def test_bits_round_trip():
     rng = np.random.default_rng(3)
     for bits in (1, 5, 15, 16, 17, 31):
@@ -233,3 +255,22 @@ def test_toxicity(spark):
     clean = toxicity.without_toxic(docs, trained)
     assert clean.columns == docs.columns and clean.count() == sum(not r.predicted for r in found.values())
     assert toxicity.toxicity_scores(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_toxicity_is_noisy_or_of_sentences(spark):
+    # Made-up words. Every sentence is also a document of its own, and repeated rows get the same score.
+    rng = random.Random(9)
+    words = [f"word{chr(97 + i)}" for i in range(20)]
+    parts = [[" ".join(rng.choices(words, k=6)) + rng.choice(["", "", "", " zorgle"]) for _ in range(rng.randint(1, 6))] for _ in range(200)]
+    parts.append([" ".join(rng.choices(words, k=6)) for _ in range(20_000)])
+    docs = [(i, ". ".join(p)) for i, p in enumerate(parts)]
+    alone = [(1000 + 100_000 * i + k, x) for i, p in enumerate(parts) for k, x in enumerate(p)]
+    labels = spark.createDataFrame([(i, int("zorgle" in text)) for i, text in docs], "doc_id long, toxic int")
+    table = spark.createDataFrame([*docs, docs[3], *alone], "doc_id long, text string")
+    rows = toxicity.toxicity_scores(table, labels).collect()
+    score = {r.doc_id: r.score for r in rows}
+    assert len(rows) == len(docs) + 1 + len(alone) and len({r.score for r in rows if r.doc_id == 3}) == 1
+    assert max(score.values()) > 0.9
+    for i, p in enumerate(parts):
+        clean = np.prod([1 - score[1000 + 100_000 * i + k] for k in range(len(p))])
+        assert score[i] == pytest.approx(1 - clean, abs=1e-6)
