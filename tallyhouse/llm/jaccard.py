@@ -10,7 +10,8 @@ their rarest shingles: with all shingles in one fixed order, documents that over
 20 % of each. Frequent shingles come last in that order. Which shingles count as frequent affects only the speed.
 
 Documents with equal sets are one node throughout. A document's set travels once, to the documents it may match, and
-groups too large for a task are split into blocks that meet in pairs.
+groups too large for a task are split into blocks. Blocks share a few documents, and only what these do not join is compared
+across blocks.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bitmap import Bitmap
-from tallyhouse.llm.graph import Clusters, connected_components, gathered, groups, tiles
+from tallyhouse.llm.graph import Clusters, cluster_links, connected_components, gathered, groups, links_within
 from tallyhouse.llm.tables import arrow_batch, quoted, slices, stored
 from tallyhouse.llm.wordhash import NOT_BLANK, mixed, text_of, utf8, words
 
@@ -104,8 +105,8 @@ class CountTree:
         return self.order[boxes]
 
 
-def possible_links(sizes: np.ndarray, vectors: list[bytes]) -> list[tuple[int, int]]:
-    """Links that join all sets which may be similar by their count vectors, directly or over others."""
+def possible_clusters(sizes: np.ndarray, vectors: list[bytes]) -> np.ndarray:
+    """A label for each set; those that may be similar by their count vectors, directly or over others, share it."""
     clusters = Clusters(sizes.size)
     widths = np.array([len(v) for v in vectors])
     for width in np.unique(widths):
@@ -118,11 +119,11 @@ def possible_links(sizes: np.ndarray, vectors: list[bytes]) -> list[tuple[int, i
             if clusters.count == 1:
                 break
             clusters.join(i, others[tree.search(folded[row[i]], int(sizes[i]))])
-    return clusters.links
+    return clusters.label
 
 
-def verified_links(sizes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that join all sets with enough overlap, directly or over others."""
+def verified_clusters(sizes: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+    """A label for each set; those with enough overlap, directly or over others, share it."""
     owner = np.repeat(np.arange(sizes.size), sizes)
     _, shingle, shared = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     order = np.argsort(shingle, kind="stable")
@@ -137,13 +138,19 @@ def verified_links(sizes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int,
         if own.size:
             overlap = np.bincount(np.concatenate([owners[a:b] for a, b in zip(stops[own] - shared[own], stops[own])]), minlength=sizes.size)
             clusters.join(i, np.flatnonzero(100 * overlap >= PERCENT * (sizes + sizes[i] - overlap)))
-    return clusters.links
+    return clusters.label
 
 
-def _link_rows(table: pa.Table, links: list[tuple[int, int]]) -> pa.RecordBatch:
-    node = table["node"].to_numpy()
-    a, b = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], names=["a", "b"])
+def _most_frequent(counted: DataFrame, times: str) -> DataFrame:
+    """The rows with the largest counts, MOST_FREQUENT or somewhat fewer, by a limit taken from a histogram of the counts."""
+    level = F.floor(F.log2(times) * 16)
+    limit, total = None, 0
+    for found, rows in counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # at most 1,024 levels
+        total += rows
+        if total > MOST_FREQUENT:
+            break
+        limit = found
+    return counted.where(F.lit(False) if limit is None else level >= limit)
 
 
 def _nodes(docs: DataFrame) -> DataFrame:
@@ -182,7 +189,7 @@ def _frequent(docs: DataFrame, buckets: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(times[often].astype(np.int64))], names=["key", "times"])
 
     counted = gathered(docs.mapInArrow(read, "bucket long, hashes binary"), "bucket").mapInArrow(count, "key long, times long")
-    most = stored(counted, "frequent").orderBy(F.desc("times"), "key").limit(MOST_FREQUENT)
+    most = _most_frequent(stored(counted, "frequent"), "times")
     return np.sort(most.select("key").toArrow()["key"].to_numpy().astype(np.uint64))
 
 
@@ -275,28 +282,35 @@ def _grouped(docs: DataFrame) -> DataFrame:
     full = nodes.where("size > 0 and doc_id is not null")
     by_node = stored(full.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")), "distinct-sets")
     # One document stands for each of the largest groups of copies; the others need not be posted at all.
-    large = by_node.where("copies > 1").orderBy(F.desc("copies"), "node").limit(MOST_FREQUENT).select("node", "doc_id").toArrow()
+    large = _most_frequent(by_node.where("copies > 1"), "copies").select("node", "doc_id").toArrow()
     copies = np.stack([large["node"].to_numpy(), large["doc_id"].to_numpy()])
     meetings = stored(_meetings(with_id, copies[:, np.argsort(copies[0])], _frequent(with_id, buckets), buckets), "meetings")
 
     wanted = stored(meetings.select("node").distinct().join(by_node, "node").select("node", "doc_id"), "meeting-sets")
     vectors = full.join(wanted, ["node", "doc_id"], "left_semi").dropDuplicates(["node"]).select("node", "size", "vector")
-    members = tiles(meetings.withColumn("one", F.lit(1)), "list", "node", "one", LIST_NODES).select("tile", "node").join(stored(vectors, "vectors"), "node")
+    vectors = stored(vectors, "vectors")
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, "tile"):
-            yield _link_rows(table, possible_links(table["size"].to_numpy(), table["vector"].to_pylist()))
+            yield cluster_links(table, "list", possible_clusters(table["size"].to_numpy(), table["vector"].to_pylist()))
+
+    def by_vectors(tiled: DataFrame) -> DataFrame:
+        points = tiled.select("tile", "pivot", "list", "node").join(vectors, "node")
+        return gathered(points, "tile").mapInArrow(bounded, "a long, b long, list long")
 
-    families = connected_components(gathered(members, "tile").mapInArrow(bounded, "a long, b long"))
+    families = connected_components(links_within(meetings.withColumn("one", F.lit(1)), "list", "one", LIST_NODES, by_vectors))
     chosen = stored(families.join(wanted, "node").select("doc_id", "node", F.col("component").alias("family")), "families")
-    found = _sets(with_id, chosen).join(chosen, ["doc_id", "node"]).dropDuplicates(["node"])
-    whole = tiles(stored(found, "family-sets"), "family", "node", "size", TILE_SHINGLES).select("tile", "node", "size", "found")
+    found = stored(_sets(with_id, chosen).join(chosen, ["doc_id", "node"]).dropDuplicates(["node"]), "family-sets")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, "tile"):
-            yield _link_rows(table, verified_links(table["size"].to_numpy(), [np.frombuffer(x, np.uint64) for x in table["found"].to_pylist()]))
+            sets = [np.frombuffer(x, np.uint64) for x in table["found"].to_pylist()]
+            yield cluster_links(table, "family", verified_clusters(table["size"].to_numpy(), sets))
+
+    def by_shingles(tiled: DataFrame) -> DataFrame:
+        return gathered(tiled.select("tile", "pivot", "family", "node", "size", "found"), "tile").mapInArrow(verify, "a long, b long, family long")
 
-    linked = connected_components(gathered(whole, "tile").mapInArrow(verify, "a long, b long"))
+    linked = connected_components(links_within(found, "family", "size", TILE_SHINGLES, by_shingles))
     return with_components(nodes.select("doc_id", "text_hash", "size", "node"), by_node, linked)
 
 
