@@ -236,9 +236,10 @@ def _meetings(docs: DataFrame, copies: np.ndarray, frequent: np.ndarray, buckets
             sizes = np.diff(np.append(cuts, found.size))
             name = mixed(np.add.reduceat(mixed(nodes.view(np.uint64)), cuts)).view(np.int64) if cuts.size else cuts
             _, once = np.unique(name, return_index=True)
-            for i in once[sizes[once] > 1].tolist():
-                own = nodes[cuts[i]:cuts[i] + sizes[i]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(own.size, name[i])), pa.array(own)], names=["list", "node"])
+            shared = once[sizes[once] > 1]
+            times = sizes[shared]
+            row = np.arange(times.sum()) + np.repeat(cuts[shared] - np.cumsum(times) + times, times)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(name[shared], times)), pa.array(nodes[row])], names=["list", "node"])
 
     posted = gathered(docs.mapInArrow(read, "bucket long, found binary, nodes binary"), "bucket")
     return posted.mapInArrow(meet, "list long, node long").distinct()

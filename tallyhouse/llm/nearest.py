@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.graph import gathered, groups
-from tallyhouse.llm.tables import stored
+from tallyhouse.llm.tables import arrow_batch, stored
 from tallyhouse.llm.vectors import hash_strings, is_valid, matrix
 
 TREES = 64
@@ -112,9 +112,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) ->
             ids, points = table["vec_id"].to_numpy(), matrix(table["vector"])
             if is_query.all() or not is_query.any():
                 continue
-            own = ids[~is_query]
-            for query, (found, score) in zip(ids[is_query], best(points[~is_query], own, points[is_query], ids[is_query], count)):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(found.size, query)), pa.array(own[found]), pa.array(score)], schema=schema)
+            own, asking = ids[~is_query], ids[is_query]
+            found, scores = zip(*best(points[~is_query], own, points[is_query], asking, count))
+            query = np.repeat(asking, [rows.size for rows in found])
+            yield arrow_batch(schema, query_id=query, vec_id=own[np.concatenate(found)], score=np.concatenate(scores))
 
     both = dealt(rows, row_blocks, query_blocks, False).union(dealt(asked, query_blocks, row_blocks, True))
     found = gathered(both, "tile").mapInArrow(search, "query_id long, vec_id long, score double")
