@@ -16,18 +16,26 @@ def _src(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return read_source(spark, table_path(source_dir, table), schemas.SOURCE_SCHEMAS[table], table)
 
 
+# Order lines that one task of the sales mart takes, about 120 MB while it sorts and sums them.
+LINES_PER_TASK = 250_000
+
+
 def sales_by_category(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, lines, units and exact amounts per order date, lower-case product category and currency.
 
     Lines of unknown orders are left out; unknown products and products without a category share the null category.
-    Lines are first summed per order, so that distinct orders are a plain count afterwards.
+    Lines are first summed per order, so that distinct orders are a plain count afterwards. Lines and orders are split by
+    order into as many parts as the number of lines asks for, so a task needs no more memory when the tables grow.
     """
     gross = F.coalesce(F.col("quantity") * F.col("price"), F.lit(0))
     net = F.coalesce(F.col("quantity") * F.col("price") * (1 - F.coalesce("discount", F.lit(0).cast("decimal(3,2)"))), F.lit(0))
     keys = ["order_date", "category", "currency_id"]
-    per_order = (lines
-                 .join(orders.select(F.col("id").alias("order_id"), "order_date"), "order_id")
-                 .join(products.select(F.col("id").alias("product_id"), F.lower("category").alias("category")), "product_id", "left")
+    parts = lines.count() // LINES_PER_TASK + 1
+    sold = (lines.where("order_id is not null")
+            .join(products.select(F.col("id").alias("product_id"), F.lower("category").alias("category")), "product_id", "left")
+            .select("order_id", "category", "currency_id", "quantity", "price", "discount"))
+    dated = orders.select(F.col("id").alias("order_id"), "order_date")
+    per_order = (sold.repartition(parts, "order_id").join(dated.repartition(parts, "order_id"), "order_id")
                  .groupBy(*keys, "order_id")
                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum(gross).alias("gross"), F.sum(net).alias("net")))
     return per_order.groupBy(*keys).agg(

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from tallyhouse import schemas
 from tallyhouse.plans import marts
 from tests.conftest import assert_same_bag
+from tests.test_plans import plan_text
 
 T = dt.datetime(2024, 3, 1)
 
@@ -27,6 +29,15 @@ def test_sales_by_category(spark):
         (T.date(), None, 1, 1, 1, 1, Decimal("1.00"), Decimal("1.0000"))])
 
 
+def test_sales_are_split_by_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(marts, "LINES_PER_TASK", 10)
+    orders = spark.createDataFrame([(o, 1, T.date(), None, None, None) for o in range(50)], schemas.ORDERS)
+    products = spark.createDataFrame([(1, "p", "Toys", None, None, None)], schemas.PRODUCTS)
+    sold = marts.sales_by_category(lines(spark, *[(n % 50, 1, 1, "1.00", None) for n in range(205)]), orders, products)
+    assert len(re.findall(r"hashpartitioning\(order_id#\d+L?, 21\)", plan_text(sold))) == 2
+    assert_same_bag(sold.collect(), [(T.date(), "toys", 1, 50, 205, 205, Decimal("205.00"), Decimal("205.0000"))])
+
+
 def test_weeks_without_orders_count_nobody(spark):
     days = [(1, dt.date(2024, 3, 3)), (1, dt.date(2024, 3, 18)), (1, dt.date(2024, 3, 19)), (2, dt.date(2024, 3, 1))]
     orders = spark.createDataFrame([(i, c, d, None, None, None) for i, (c, d) in enumerate(days)], schemas.ORDERS)
