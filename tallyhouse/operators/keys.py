@@ -20,21 +20,18 @@ _LOCAL = "_dn_local"
 _OFFSET = "_dn_offset"
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def dense_number(df: DataFrame, order_by: list[str | Column], name: str = "rank",
                  start: int = 0, num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = ``start`` + 1, 2, 3, ... in ascending order of ``order_by``.
 
     ``order_by`` must identify rows uniquely, so the numbering is the same on
     every run and after any task retry. A hot value of a leading column does not
-    matter: the range split works on the whole composite key.
+    matter: the range split works on the whole composite key. Without ``num_partitions``, adaptive execution merges small
+    neighbouring ranges, so a few rows need one task.
     """
-    n = num_partitions or _partitions(df)
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    ranges = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
+    ordered = ranges.sortWithinPartitions(*cols)
     mid = F.monotonically_increasing_id()
     tagged = (ordered.withColumn("_dn_mid", mid)
               .withColumn(_PART, F.shiftrightunsigned("_dn_mid", 33))
@@ -46,6 +43,8 @@ def dense_number(df: DataFrame, order_by: list[str | Column], name: str = "rank"
     # and both branches read them.
     checkpoint_root(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
+    if tagged.rdd.getNumPartitions() == 1:
+        return tagged.withColumn(name, (F.lit(start) + F.col(_LOCAL) + 1).cast("long")).drop(_PART, _LOCAL)
     # One row per partition: small by construction, so it is broadcast.
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_dn_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -114,17 +114,21 @@ def apply_day(opened: DataFrame, closed: DataFrame, staged: DataFrame, run_date,
     before = (opened.where(F.col("execution_date") != F.lit(day)).select(*VERSION_COLUMNS)
               .unionByName(closed.select(*VERSION_COLUMNS)).withColumn("valid_to", no_date).withColumn("closed_by", no_date))
 
-    changes = counted.select("id", F.lit(day).alias("_closed_by"), day_before(F.col("last_update")).alias("_valid_to"))
+    other_rows = F.when(F.col("execution_date") != F.lit(day), F.col("id_rows")).otherwise(F.lit(0).cast("long")).alias("id_rows")
+    known = (opened.select("id", "sk", other_rows).unionByName(closed.select("id", "sk", "id_rows"))
+             .join(counted.select("id"), "id", "left_semi").groupBy("id").agg(F.min("sk").alias("sk"), F.max("id_rows").alias("_rows")))
+    # New ids come first and so get the next keys. Numbering writes the day's rows once; all that follows reads those.
+    added = dense_number(counted.join(known, "id", "left").withColumn("_known", F.col("sk").isNotNull()), ["_known", "id"],
+                         name="_new_sk", start=high_key)
+
+    changes = added.select("id", F.lit(day).alias("_closed_by"), day_before(F.col("last_update")).alias("_valid_to"))
     kept = (before.join(changes, "id", "left").withColumn("valid_to", F.col("_valid_to"))
             .withColumn("closed_by", F.col("_closed_by")).select(*VERSION_COLUMNS))
 
-    known = (opened.select("id", "sk", F.lit(0).cast("long").alias("id_rows")).unionByName(before.select("id", "sk", "id_rows"))
-             .join(counted.select("id"), "id", "left_semi").groupBy("id").agg(F.min("sk").alias("sk"), F.max("id_rows").alias("_rows")))
-    added = counted.join(known, "id", "left")
-    fresh = dense_number(added.where(F.col("sk").isNull()).select("id"), ["id"], name="_new_sk", start=high_key)
     rows = F.coalesce("_rows", F.lit(0).cast("long"))
     copies = F.greatest(F.lit(1).cast("long"), rows) if fanout else F.lit(1).cast("long")
-    added = (added.join(fresh, "id", "left").withColumn("sk", F.coalesce("sk", "_new_sk"))
+    new_key = F.when(F.col("id").isNotNull(), F.col("_new_sk"))
+    added = (added.withColumn("sk", F.coalesce(F.col("sk"), new_key))
              .withColumn("valid_from", F.to_date("last_update")).withColumn("valid_to", no_date)
              .withColumn("processed_dttm", load_clock(clock)).withColumn("closed_by", no_date).withColumn("id_rows", rows + copies))
     if fanout:

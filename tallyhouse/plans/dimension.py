@@ -53,22 +53,27 @@ class ProductDimension:
         return sorted(r[0] for r in self.table.log().where(F.col("run_date").isNotNull())
                       .select("run_date").distinct().collect())
 
-    def _publish(self, versions: DataFrame, **options) -> DataFrame:
+    def _publish(self, versions: DataFrame, **options) -> None:
         part = F.coalesce(F.col("closed_by").cast("string"), F.lit(OPEN))
-        return self.table.publish(versions.withColumn(PART, part), **options).select(*scd2.DIMENSION_COLUMNS)
+        self.table.publish(versions.withColumn(PART, part), **options)
 
     def rebuild(self, staged: DataFrame, clock, check: bool = False, problems_path: str | None = None) -> DataFrame:
         """Replace the dimension by the one-pass build of all ``staged`` days; problems found may be kept in a new folder."""
         last = staged.agg(F.max("execution_date")).first()[0]
         validate = partial(checked_problems, path=problems_path) if check or problems_path else None
-        return self._publish(scd2.build_versions(staged, clock), run_date=last, validate=validate)
+        self._publish(scd2.build_versions(staged, clock), run_date=last, validate=validate)
+        return self.read()
 
     def load_day(self, staged: DataFrame, run_date, clock, fanout: bool = False, check: bool = False) -> DataFrame:
-        """Apply one run date of ``staged`` to the published dimension and publish the result."""
+        """Apply one run date of ``staged`` to the published dimension, publish the result and return it."""
+        self._apply(staged, run_date, clock, fanout, check)
+        return self.read()
+
+    def _apply(self, staged: DataFrame, run_date, clock, fanout: bool = False, check: bool = False) -> None:
         day, entry = as_date(run_date), self.table.latest() or {"newest_day": None, "high_key": None}
         changed = scd2.apply_day(self.table.read([OPEN]), self.table.read([day.isoformat()]), staged, day, clock, fanout,
                                  entry["newest_day"], entry["high_key"] or 0)
-        return self._publish(changed, replaced=[OPEN, day.isoformat()], run_date=day, validate=checked_problems if check else None)
+        self._publish(changed, replaced=[OPEN, day.isoformat()], run_date=day, validate=checked_problems if check else None)
 
     def replay(self, staged: DataFrame, clock, days: list | None = None) -> DataFrame:
         """Apply every run date of ``staged`` in order, one load per day, resuming after the last applied day."""
@@ -79,7 +84,7 @@ class ProductDimension:
         for day in days:
             if last_done is not None and as_date(day) <= last_done:
                 continue
-            self.load_day(staged, day, clock)
+            self._apply(staged, day, clock)
         return self.read()
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, BooleanType, MapType, StructType
 
 from tallyhouse.schemas import BIGINT, DATE, STRING, TS, struct
 from tallyhouse.sources.snapshots import append_log, read_log
+from tallyhouse.sources.tables import no_rows
 
 PART = "part"
 LOG = struct(("version", BIGINT), ("path", STRING), ("whole", BooleanType()), ("written", ArrayType(STRING)), ("replaced", ArrayType(STRING)),
@@ -76,11 +77,11 @@ class PartedTable:
     def _read(self, state: State, parts: Iterable[str] | None = None) -> DataFrame:
         wanted = state.folders if parts is None else [p for p in parts if p in state.folders]
         if not wanted:
-            return self.spark.createDataFrame([], self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*[state.folders[p] for p in wanted])
 
     def publish(self, rows: DataFrame, replaced: Iterable[str] | None = None, run_date=None, batch_id: int | None = None,
-                validate=None) -> DataFrame:
+                validate=None) -> None:
         """Write ``rows``, which carry their part, and put them in the place of the ``replaced`` parts, or of all.
 
         ``validate``, if given, is called with the table as it would be; if it raises, readers keep the previous state.
@@ -106,7 +107,6 @@ class PartedTable:
             entry["problems"] = validate(self._read(state))
         append_log(self.spark, self.log_path, [tuple(entry[f.name] for f in LOG.fields)], LOG)
         self._state = state
-        return self.read()
 
     def superseded(self) -> list[str]:
         """Folders of parts that were replaced, for whoever cleans up; readers that started earlier may still use them."""

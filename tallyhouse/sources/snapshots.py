@@ -11,11 +11,12 @@ resume where it ended.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 from pyspark.errors import AnalysisException
 
 from tallyhouse.schemas import BIGINT, DATE, STRING, TS, struct
@@ -41,8 +42,13 @@ def read_log(spark: SparkSession, log_path: str, schema: StructType = LOG_SCHEMA
 
 
 def append_log(spark: SparkSession, log_path: str, rows: list[tuple], schema: StructType = LOG_SCHEMA) -> None:
-    """Append small records; each append is one new file, committed whole or not at all."""
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").json(log_path)
+    """Append small records; each append is one new file, committed whole or not at all.
+
+    The records go into the plan as one JSON text, so that frequent appends start no Python workers.
+    """
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows], default=str)
+    records = F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
+    spark.range(0, 1, numPartitions=1).select(F.inline(records)).write.mode("append").json(log_path)
 
 
 class SnapshotTable:

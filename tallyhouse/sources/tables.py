@@ -19,6 +19,11 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty typed table, known to be empty when a query is planned, so that it costs no tasks."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]).where("false")
+
+
 def conform(df: DataFrame, schema: StructType, table: str = "source") -> DataFrame:
     """Bind ``df`` to ``schema`` by column name.
 

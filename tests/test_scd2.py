@@ -133,3 +133,9 @@ def test_dense_number_equals_row_number_whatever_the_partitioning(spark):
     for parts in (1, 3, 16):
         got = dense_number(df.repartition(parts), ["g", "k"], name="n", num_partitions=parts).collect()
         assert {(r.g, r.k): r.n for r in got} == expected
+
+
+def test_few_rows_are_numbered_in_one_task(spark):
+    got = dense_number(spark.range(100).repartition(8), [F.col("id").desc()], name="n", start=5)
+    assert got.rdd.getNumPartitions() == 1
+    assert {(r.id, r.n) for r in got.collect()} == {(99 - i, i + 6) for i in range(100)}
